@@ -19,6 +19,7 @@ is needed.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,6 @@ SPAN = 8
 # far-away coordinates share the outermost cells and the exact test decides.
 CLAMP = 1.0e15
 MAX_LEVEL = 300
-# Largest number of exploded rectangle cells that may be broadcast to every
-# task instead of shuffling the point or rectangle side.
-BROADCAST_CELLS = 2_000_000
 
 LEVEL, CX, CY = "_lvl", "_cx", "_cy"
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
@@ -54,22 +52,43 @@ def own_level(base: float, xmin: Column, ymin: Column, xmax: Column, ymax: Colum
     ).cast("int")
 
 
-def base_cell_size(rects: DataFrame, bounds=BOUNDS, quantile: float = 0.5) -> float:
-    """A cell side close to a typical rectangle side (an approximate quantile).
+@dataclass(frozen=True)
+class GridSpec:
+    """Base cell side and the levels a join probes (0 up to the coarsest needed)."""
 
-    Zero sides are left out; with no positive side the answer is 1.0.
+    base: float
+    levels: tuple[int, ...]
+
+
+def _level_for(side: float, base: float) -> int:
+    fits = (SPAN - 1) * base
+    if not math.isfinite(side) or side <= fits:
+        return 0
+    return min(MAX_LEVEL, int(math.ceil(math.log(side / fits) / math.log(BRANCH))))
+
+
+def plan_grid(*sides: tuple[DataFrame, tuple[str, str, str, str]], quantile: float = 0.5) -> GridSpec:
+    """Pick the grid for rectangles given as (frame, bounds) pairs, in one pass.
+
+    The base cell side is an approximate quantile of the positive rectangle
+    sides of the first frame (1.0 when there is none); levels run from 0 to
+    the level of the largest rectangle of any frame.
     """
-    xmin, ymin, xmax, ymax = (F.col(c) for c in bounds)
-    side = F.greatest(xmax - xmin, ymax - ymin)
-    row = (
-        rects.filter(side > 0)
-        .agg(F.percentile_approx(side, quantile, 1000).alias("q"))
-        .first()
-    )
+    parts = []
+    for i, (df, bounds) in enumerate(sides):
+        xmin, ymin, xmax, ymax = (F.col(c) for c in bounds)
+        parts.append(df.select(F.lit(i).alias("_f"), F.greatest(xmax - xmin, ymax - ymin).alias("_s")))
+    allsides = parts[0]
+    for p in parts[1:]:
+        allsides = allsides.unionByName(p)
+    row = allsides.agg(
+        F.percentile_approx(F.when((F.col("_f") == 0) & (F.col("_s") > 0), F.col("_s")), quantile, 1000).alias("q"),
+        F.max("_s").alias("m"),
+    ).first()
     q = row["q"] if row else None
-    if q is None or not math.isfinite(q) or q <= 0:
-        return 1.0
-    return float(q)
+    base = float(q) if q is not None and math.isfinite(q) and q > 0 else 1.0
+    top = row["m"] if row and row["m"] is not None else 0.0
+    return GridSpec(base, tuple(range(_level_for(float(top), base) + 1)))
 
 
 def _with_level(df: DataFrame, base: float, bounds) -> DataFrame:
@@ -84,24 +103,10 @@ def _explode_at(df: DataFrame, base: float, bounds, level: Column) -> DataFrame:
     )
 
 
-def _level_stats(leveled: DataFrame, base: float, bounds) -> dict[int, int]:
-    """Rows per level and the total number of cells they explode into."""
-    xmin, ymin, xmax, ymax = (F.col(c) for c in bounds)
-    size = cell_size(base, F.col(LEVEL))
-    nx = cell_of(xmax, size) - cell_of(xmin, size) + 1
-    ny = cell_of(ymax, size) - cell_of(ymin, size) + 1
-    rows = leveled.groupBy(LEVEL).agg(F.sum(nx * ny).alias("cells")).collect()
-    return {int(r[LEVEL]): int(r["cells"]) for r in rows}
-
-
 def _level_array(levels) -> Column:
     return F.array(*[F.lit(int(v)) for v in sorted(levels)]).cast("array<int>")
 
 
-def _maybe_broadcast(df: DataFrame, cells: int) -> DataFrame:
-    return F.broadcast(df) if cells <= BROADCAST_CELLS else df
-
-
 def _drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(LEVEL, CX, CY)
 
@@ -110,7 +115,7 @@ def point_rect_pairs(
     points: DataFrame,
     rects: DataFrame,
     keys: tuple[str, ...] = (),
-    base: float | None = None,
+    spec: GridSpec | None = None,
     closed: bool = True,
 ) -> DataFrame:
     """All (point, rectangle) rows with the point inside the rectangle.
@@ -118,16 +123,19 @@ def point_rect_pairs(
     ``points`` needs ``x, y``; ``rects`` needs ``xmin, ymin, xmax, ymax``;
     any other columns are carried and must not clash, except ``keys``, which
     must also be equal (for example a layer). ``closed`` includes the boundary.
-    Repeated rows on either side repeat the pair.
+    Repeated rows on either side repeat the pair. The join is an equi-join on
+    cells, so Spark picks the strategy: adaptive execution broadcasts the
+    rectangle cells when their measured size is under the broadcast
+    threshold and otherwise shuffles both sides by cell, splitting skewed
+    cells.
     """
-    if base is None:
-        base = base_cell_size(rects)
+    spec = spec or plan_grid((rects, BOUNDS))
+    base = spec.base
     leveled = _with_level(rects, base, BOUNDS)
-    stats = _level_stats(leveled, base, BOUNDS)
     r_cells = _explode_at(leveled, base, BOUNDS, F.col(LEVEL))
     size = cell_size(base, F.col(LEVEL))
     p_cells = (
-        points.withColumn(LEVEL, F.explode(_level_array(stats.keys())))
+        points.withColumn(LEVEL, F.explode(_level_array(spec.levels)))
         .withColumn(CX, cell_of(F.col("x"), size))
         .withColumn(CY, cell_of(F.col("y"), size))
     )
@@ -136,9 +144,7 @@ def point_rect_pairs(
         inside = (x >= F.col("xmin")) & (x <= F.col("xmax")) & (y >= F.col("ymin")) & (y <= F.col("ymax"))
     else:
         inside = (x > F.col("xmin")) & (x < F.col("xmax")) & (y > F.col("ymin")) & (y < F.col("ymax"))
-    joined = p_cells.join(
-        _maybe_broadcast(r_cells, sum(stats.values())), on=[LEVEL, CX, CY, *keys], how="inner"
-    )
+    joined = p_cells.join(r_cells, on=[LEVEL, CX, CY, *keys], how="inner")
     return _drop_helpers(joined.filter(inside))
 
 
@@ -147,39 +153,37 @@ def rect_rect_pairs(
     b: DataFrame,
     b_bounds: tuple[str, str, str, str] = ("bxmin", "bymin", "bxmax", "bymax"),
     keys: tuple[str, ...] = (),
-    base: float | None = None,
+    spec: GridSpec | None = None,
+    cap_b_level: bool = False,
 ) -> DataFrame:
     """All (a, b) rows whose closed rectangles intersect (touching included).
 
     ``a`` has bounds ``xmin, ymin, xmax, ymax`` and ``b`` has ``b_bounds``;
     other columns are carried and must not clash, except ``keys``. Each
-    matching pair of rows is returned exactly once.
+    matching pair of rows is returned exactly once. ``cap_b_level`` keeps
+    ``b`` within the levels of ``spec`` (for a stream, whose sizes cannot be
+    measured up front); a larger ``b`` rectangle then spans more cells.
     """
-    if base is None:
-        base = base_cell_size(a)
+    spec = spec or plan_grid((a, BOUNDS), (b, b_bounds))
+    base = spec.base
     la = _with_level(a, base, BOUNDS)
     lb = _with_level(b, base, b_bounds)
-    stats_a = _level_stats(la, base, BOUNDS)
-    stats_b = _level_stats(lb, base, b_bounds)
+    if cap_b_level:
+        lb = lb.withColumn(LEVEL, F.least(F.col(LEVEL), F.lit(max(spec.levels))))
 
     def own(df, bounds):
         return _explode_at(df, base, bounds, F.col(LEVEL))
 
-    def visiting(df, bounds, other_levels):
-        coarser = F.filter(_level_array(other_levels), lambda lv: lv > F.col(LEVEL))
-        return _explode_at(
-            df.withColumn(LEVEL, F.explode(coarser)), base, bounds, F.col(LEVEL)
-        )
+    def visiting(df, bounds):
+        coarser = F.filter(_level_array(spec.levels), lambda lv: lv > F.col(LEVEL))
+        return _explode_at(df.withColumn(LEVEL, F.explode(coarser)), base, bounds, F.col(LEVEL))
 
     a_own = own(la, BOUNDS)
     b_own = own(lb, b_bounds)
-    b_all = b_own.unionByName(visiting(lb, b_bounds, stats_a.keys()))
-    a_visit = visiting(la, BOUNDS, stats_b.keys())
-    b_cells = sum(stats_b.values())
+    b_all = b_own.unionByName(visiting(lb, b_bounds))
+    a_visit = visiting(la, BOUNDS)
     on = [LEVEL, CX, CY, *keys]
-    pairs = a_own.join(_maybe_broadcast(b_all, 4 * b_cells), on=on).unionByName(
-        a_visit.join(_maybe_broadcast(b_own, b_cells), on=on)
-    )
+    pairs = a_own.join(b_all, on=on).unionByName(a_visit.join(b_own, on=on))
     axmin, aymin, axmax, aymax = (F.col(c) for c in BOUNDS)
     bxmin, bymin, bxmax, bymax = (F.col(c) for c in b_bounds)
     meets = (axmin <= bxmax) & (bxmin <= axmax) & (aymin <= bymax) & (bymin <= aymax)

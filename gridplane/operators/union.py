@@ -35,17 +35,16 @@ def positive_area(rects: DataFrame) -> DataFrame:
     return rects.filter((F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
 
 
-def _edge_crossings(rects: DataFrame, keys: list[str]) -> DataFrame:
+def _edge_crossings(rects: DataFrame, keys: list[str], spec: grid.GridSpec) -> DataFrame:
     """Distinct points where a vertical edge of one rectangle meets a horizontal
     edge of another (or of itself, which gives the corners)."""
     geo = rects.select(*keys, "xmin", "ymin", "xmax", "ymax").distinct()
-    pairs = grid.rect_rect_pairs(geo, geo.withColumnsRenamed(B_BOUNDS), keys=tuple(keys))
+    pairs = grid.rect_rect_pairs(geo, geo.withColumnsRenamed(B_BOUNDS), keys=tuple(keys), spec=spec)
     xs = F.array(F.col("xmin"), F.col("xmax"))
     ys = F.array(F.col("bymin"), F.col("bymax"))
     pts = pairs.select(
-        *keys, "ymin", "ymax", "bxmin", "bxmax",
-        F.explode(xs).alias("x"),
-    ).select(*keys, "x", "ymin", "ymax", "bxmin", "bxmax", F.explode(ys).alias("y"))
+        *keys, "ymin", "ymax", "bxmin", "bxmax", F.explode(xs).alias("x"), ys.alias("ys")
+    ).select(*keys, "x", "ymin", "ymax", "bxmin", "bxmax", F.explode("ys").alias("y"))
     hit = F.col("x").between(F.col("bxmin"), F.col("bxmax")) & F.col("y").between(
         F.col("ymin"), F.col("ymax")
     )
@@ -61,8 +60,9 @@ def quadrant_flags(rects: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """
     keys = list(keys)
     rects = positive_area(rects).select(*keys, "xmin", "ymin", "xmax", "ymax").distinct()
-    cand = _edge_crossings(rects, keys)
-    hits = grid.point_rect_pairs(cand, rects, keys=tuple(keys))
+    spec = grid.plan_grid((rects, grid.BOUNDS))
+    cand = _edge_crossings(rects, keys, spec)
+    hits = grid.point_rect_pairs(cand, rects, keys=tuple(keys), spec=spec)
     x, y = F.col("x"), F.col("y")
     flags = hits.groupBy(*keys, "x", "y").agg(
         F.bool_or((x < F.col("xmax")) & (y < F.col("ymax"))).alias("ne"),

@@ -489,3 +489,8 @@ def approx_union_area_per_layer(spark: SparkSession, base: str) -> DataFrame:
     dissolve slow, so the exact value is also the quick estimate.
     """
     return union_area_per_layer(spark, base).select("layer", F.col("area").alias("area_est"))
+
+
+def union_vertices_rect_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Outline vertices of the union of all accepted raw rectangles."""
+    return U.union_vertices(I.parsed(spark, base, "rect_lines")).select("x", "y", "is_corner")

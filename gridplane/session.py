@@ -47,3 +47,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` to reliable checkpoint storage and return it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of ``spark``.
+
+    Pandas kernels are pickled by reference, so workers must be able to
+    import ``gridplane``. When it is not installed on the executors, a zip of
+    the package is added to the session once (Spark copies it to every node).
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_gridplane_shipped", False):
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="gridplane-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "gridplane"), "zip",
+        root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir),
+    )
+    sc.addPyFile(archive)
+    sc._gridplane_shipped = True
