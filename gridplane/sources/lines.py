@@ -63,7 +63,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     split on ``\\n`` and a carriage return stays in the line (the parsers trim
     it). A trailing newline does not add an empty last line.
     """
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     text = F.regexp_replace(F.col("value"), r"\n$", "")
     return whole.select(
         F.col("_metadata.file_path").alias("file_name"),
