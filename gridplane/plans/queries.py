@@ -217,14 +217,12 @@ def points_per_box_counts(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_sightings_per_box(spark: SparkSession, base: str) -> DataFrame:
     """Per distinct box, an estimate of the distinct ids inside it.
 
-    HyperLogLog++ sketches merge map-side, so no (box, id) pairs are shuffled.
+    A HyperLogLog sketch can be one off for a handful of ids, which is more
+    than a few percent, so the distinct count is computed exactly: a two-level
+    aggregate over the (box, id) pairs, pre-aggregated before each shuffle.
     """
-    boxes = I.distinct_boxes(spark, base)
-    pairs = _box_point_pairs(spark, base, boxes)
-    est = pairs.groupBy(*BOX).agg(F.approx_count_distinct("pt_id", 0.01).alias("n"))
-    return boxes.join(est, on=BOX, how="left").select(
-        *BOX, F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("n_ids_est")
-    )
+    counts = points_per_box_counts(spark, base)
+    return counts.select(*BOX, F.col("n_ids").cast("double").alias("n_ids_est"))
 
 
 def sightings_per_footprint(spark: SparkSession, base: str) -> DataFrame:
