@@ -19,7 +19,8 @@ from gridplane.operators import union as U
 from gridplane.operators.hull import convex_hull, hull_measures
 from gridplane.operators.pairs import closest_pair, farthest_pair
 from gridplane.operators.range import range_query
-from gridplane.functions.shapes import rectangle_ring
+from gridplane.functions.shapes import rectangle_ring, rings_wkt
+from gridplane.operators.rings import polygon_rings
 from gridplane.plans import inputs as I
 from gridplane.sources import lines as L
 from gridplane.sources import tables as TB
@@ -492,3 +493,28 @@ def approx_union_area_per_layer(spark: SparkSession, base: str) -> DataFrame:
 def union_vertices_rect_lines(spark: SparkSession, base: str) -> DataFrame:
     """Outline vertices of the union of all accepted raw rectangles."""
     return U.union_vertices(I.parsed(spark, base, "rect_lines")).select("x", "y", "is_corner")
+
+
+def _polygon_rings(members: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    flags = U.quadrant_flags(cut_lineage(members), keys)
+    return polygon_rings(flags, keys)
+
+
+def union_polygon_rings(spark: SparkSession, base: str) -> DataFrame:
+    """Footprint union as polygons with holes: ``polygon_id, rings`` (shell first)."""
+    return _polygon_rings(_members(spark, base), ("polygon_id",))
+
+
+def union_polygons_per_layer(spark: SparkSession, base: str) -> DataFrame:
+    """Each layer's footprint union as polygons with holes."""
+    fps = _positive_footprints(spark, base).filter(F.col("layer").isNotNull())
+    fps = fps.select("layer", *FOOTPRINT)
+    labels = U.union_components(fps, "rect_id", ("layer",))
+    members = fps.join(labels, on=["layer", "rect_id"])
+    return _polygon_rings(members, ("layer", "polygon_id"))
+
+
+def union_wkt_export(spark: SparkSession, base: str) -> DataFrame:
+    """The footprint union's polygons as well-known text, one row each."""
+    rings = union_polygon_rings(spark, base)
+    return rings.select("polygon_id", rings_wkt(F.col("rings")).alias("wkt"))

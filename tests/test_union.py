@@ -100,3 +100,28 @@ def test_components_match_union_find(spark):
     want = {i: min(g) for g in groups.values() for i in g}
     got = {r.rect_id: r.polygon_id for r in U.union_components(_df(spark, rects, 4)).collect()}
     assert got == want
+
+
+def _ring_area(ring):
+    return sum(a["x"] * b["y"] - b["x"] * a["y"] for a, b in zip(ring, ring[1:])) / 2
+
+
+def test_rings_of_a_frame_and_areas(spark):
+    from gridplane.operators.rings import polygon_rings
+
+    rnd = random.Random(9)
+    rects = [(0, 0, 3, 1), (0, 2, 3, 3), (0, 0, 1, 3), (2, 0, 3, 3), (5, 5, 6, 6), (6, 6, 7, 7)]
+    for _ in range(40):
+        x, y = rnd.randint(10, 40), rnd.randint(10, 40)
+        rects.append((x, y, x + rnd.randint(1, 6), y + rnd.randint(1, 6)))
+    df = _df(spark, rects)
+    members = df.join(U.union_components(df), "rect_id")
+    rings = {r.polygon_id: r.rings for r in polygon_rings(U.quadrant_flags(members, ("polygon_id",)), ("polygon_id",)).collect()}
+    frame = [[(p.x, p.y) for p in ring] for ring in rings[1]]
+    assert frame == [[(0, 0), (3, 0), (3, 3), (0, 3), (0, 0)], [(1, 1), (1, 2), (2, 2), (2, 1), (1, 1)]]
+    assert 5 in rings and 6 in rings  # corner contact keeps two polygons
+    areas = {r.polygon_id: r.area for r in U.union_measures(members, ("polygon_id",)).collect()}
+    for pid, rs in rings.items():
+        shell, holes = rs[0], rs[1:]
+        assert _ring_area(shell) > 0 and all(_ring_area(h) < 0 for h in holes)
+        assert sum(_ring_area(r) for r in rs) == pytest.approx(areas[pid])
