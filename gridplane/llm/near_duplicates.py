@@ -27,9 +27,9 @@ WORDS = 5
 PERCENT = 80
 THIN = 2
 SPARE = 0.15
-BINS = 256
+MARK_BITS = 1024
 BLOCK = 500
-SEEN_PAIRS = 1_000_000
+FILTER_BITS = 1 << 23
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -80,13 +80,34 @@ class Signatures:
         return signature[~thin] if thin.sum() <= spare else signature
 
 
+def sketch(ngrams: np.ndarray, bits: int) -> np.ndarray:
+    """One bit for each of ``bits`` parts of a set: whether it has an odd number of members.
+    Two sets differ in at least as many members as their sketches differ in bits."""
+    part = (ngrams >> np.uint64(20)).astype(np.int64) % bits
+    return np.packbits(np.bincount(part, minlength=bits) & 1)
+
+
+def differing(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ, after folding the longer to the length of the other."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
 def described(text: Column, words: int) -> Column:
-    """``struct<size, id>`` of a text's n-gram set; an empty set has no id."""
+    """``struct<size, id, mark, sketch>`` of a text's n-gram set; an empty set has only a size.
 
-    @F.arrow_udf("size long, id long")
+    ``mark`` is a short sketch, ``sketch`` one with a bit or more for each member.
+    """
+
+    @F.arrow_udf("size long, id long, mark binary, sketch binary")
     def describe(column: pa.Array) -> pa.Array:
-        found = [(len(s), set_id(s) if len(s) else None) for s in ngram_sets(column, words)]
-        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())], ["size", "id"])
+        found = []
+        for s in ngram_sets(column, words):
+            long = sketch(s, max(MARK_BITS, 1 << (len(s) - 1).bit_length())) if len(s) else None
+            short = np.bitwise_xor.reduce(long.reshape(-1, MARK_BITS // 8), axis=0).tobytes() if len(s) else None
+            found.append((len(s), set_id(s), short, long.tobytes()) if len(s) else (0, None, None, None))
+        kinds = {"size": pa.int64(), "id": pa.int64(), "mark": pa.binary(), "sketch": pa.binary()}
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
     return describe(text)
 
@@ -146,22 +167,31 @@ def similar_sizes(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose n-gram sets, from ``sets`` (id, ngrams), are similar."""
+def verified(pairs: DataFrame, docs: DataFrame, text: str, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose n-gram sets are similar. Only their texts are read again."""
+
+    @F.arrow_udf("of long, ngrams binary")
+    def pack(column: pa.Array) -> pa.Array:
+        found = [(set_id(s), s.tobytes()) for s in ngram_sets(column, words)]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())], ["of", "ngrams"])
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = np.zeros(len(a), bool)
         for i, (x, y) in enumerate(zip(a, b)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.concatenate([x, y])
+            both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
             out[i] = 100 * common >= percent * (len(both) - common)
         return pa.array(out)
 
+    pairs = cut_lineage(pairs)
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = cut_lineage(ids.join(nodes.select("id", "key"), "id"))
+    found = docs.filter(maybe_in(wanted, "key")).join(wanted, "key")
+    sets = found.select("id", pack(F.col(text)).alias("s")).filter("s.of = id").select("id", "s.ngrams")
     left, right = sets.select(F.col("id").alias("a"), F.col("ngrams").alias("x")), sets.select(F.col("id").alias("b"), F.col("ngrams").alias("y"))
-    return pairs.join(left, "a").join(right, "b").filter(similar("x", "y")).select("a", "b")
+    return cut_lineage(pairs.join(left, "a").join(right, "b").filter(similar("x", "y")).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -185,72 +215,60 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     return together.unionByName(alone).select(F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id")
 
 
-def sketch(ngrams: np.ndarray) -> bytes:
-    """One byte for each of ``BINS`` parts of a set. Parts whose bytes differ, differ."""
-    sums = np.zeros(BINS, np.uint64)
-    np.add.at(sums, (ngrams >> np.uint64(24)).astype(np.int64) % BINS, texts.mix(ngrams))
-    return (sums & np.uint64(255)).astype(np.uint8).tobytes()
-
-
-def packed_sets(text: Column, words: int) -> Column:
-    """``struct<of, ngrams, sketch>`` of a text column: the name of its set, and the set."""
-
-    @F.arrow_udf("of long, ngrams binary, sketch binary")
-    def pack(column: pa.Array) -> pa.Array:
-        found = [(set_id(s), s.tobytes(), sketch(s)) for s in ngram_sets(column, words)]
-        kinds = {"of": pa.int64(), "ngrams": pa.binary(), "sketch": pa.binary()}
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())], list(kinds))
-
-    return pack(text)
-
+def still_apart(members: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """``a, b``: pairs that share a bucket but no label, and may be similar by their marks.
 
-def still_apart(members: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: pairs that share a bucket but no label, and may be similar by their sketches.
-
-    ``members`` has ``signature, id, size, label, sketch, blocks``. A large bucket is cut
-    into blocks of about ``BLOCK`` rows, and each pair of blocks is a task's work of its own.
+    ``members`` has ``signature, id, size, label, mark, blocks``. A large bucket is cut
+    into blocks of about ``BLOCK`` rows, and each pair of blocks is compared on its own. With ``nearest``, each
+    row of a block names only the partner with the most alike mark, so a
+    row without any such pair is in none.
     """
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     cells = members.withColumn("own", own).withColumn("other", other).select(
-        "signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "size", "label", "sketch"
+        "signature", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "size", "label", "mark"
     )
 
-    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        ids, size, label, own = (rows.column(c).to_numpy() for c in ("id", "size", "label", "own"))
-        same_block = rows.column("low")[0] == rows.column("high")[0]
-        bytes_ = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(-1, BINS)
-        found = [np.zeros((2, 0), np.int64)]
-        for i in range(len(ids) - 1):
-            j = np.arange(i + 1, len(ids))
-            j = j[(label[j] != label[i]) & (same_block | (own[j] != own[i])) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))]
-            total = size[i] + size[j]
-            j = j[(100 + percent) * (bytes_[j] != bytes_[i]).sum(axis=1) <= (100 - percent) * total]
-            found.append(np.sort(np.stack([np.full(len(j), ids[i]), ids[j]]), axis=0))
-        return tuple(np.concatenate(found, axis=1))
+    def compare(rows: pa.Table, start: np.ndarray, end: int) -> np.ndarray:
+        """Pairs from the cells that begin at ``start``; the last ends at ``end``."""
+        ids, size, label, own, low, high = (rows.column(c).to_numpy()[:end] for c in ("id", "size", "label", "own", "low", "high"))
+        marks = np.frombuffer(b"".join(rows.column("mark").to_pylist()[:end]), np.uint8).view(np.uint64).reshape(-1, MARK_BITS // 64)
+        stop = np.repeat(np.concatenate([start[1:], [end]]), np.diff(start, append=end))
+        best, partner = np.full(end, MARK_BITS + 1), np.full(end, -1)
+        found, row, ahead = [np.zeros((2, 0), np.int64)], np.arange(end), 0
+        while len(row):
+            ahead += 1
+            row = row[row + ahead < stop[row]]
+            i, j = row, row + ahead
+            fit = (label[i] != label[j]) & ((low[i] == high[i]) | (own[i] != own[j])) & (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j]))
+            i, j = i[fit], j[fit]
+            for k in range(0, len(i), 4096):
+                x, y = i[k: k + 4096], j[k: k + 4096]
+                apart = np.bitwise_count(marks[x] ^ marks[y]).sum(axis=1)
+                close = (100 + percent) * apart <= (100 - percent) * (size[x] + size[y])
+                if nearest:
+                    for one, other in ((x, y), (y, x)):
+                        better = close & (apart < best[one])
+                        best[one[better]], partner[one[better]] = apart[better], other[better]
+                else:
+                    found.append(np.stack([ids[x[close]], ids[y[close]]]))
+        has = np.flatnonzero(partner >= 0)
+        found.append(np.stack([ids[has], ids[partner[has]]]))
+        return np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: pa.Table | None = None
-        seen: set[tuple[int, int]] = set()
-
-        def fresh(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-            new = [p for a, b in pairs for p in zip(a.tolist(), b.tolist()) if p not in seen]
-            if len(seen) > SEEN_PAIRS:
-                seen.clear()
-            seen.update(new)
-            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in new], pa.int64()) for i in (0, 1)], ["a", "b"])
-
         for batch in batches:
-            if not batch.num_rows:
-                continue
             table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([kept, table]).combine_chunks() if kept is not None else table
-            keys = np.stack([table.column(c).to_numpy() for c in ("signature", "low", "high")])
-            cuts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1])
-            yield fresh([compare(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
-            kept = table.slice(cuts[-1])
-        if kept is not None:
-            yield fresh([compare(kept)])
+            kept = pa.concat_tables([kept, table]).combine_chunks() if kept is not None else table
+            if kept.num_rows:
+                keys = np.stack([kept.column(c).to_numpy() for c in ("signature", "low", "high")])
+                start = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1])
+                if len(start) > 1:  # the last cell may go on in the next batch
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, compare(kept, start[:-1], int(start[-1])))), ["a", "b"])
+                    kept = kept.slice(start[-1])
+        if kept is not None and kept.num_rows:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, compare(kept, np.zeros(1, int), kept.num_rows))), ["a", "b"])
 
     dealt = cells.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
     return dealt.mapInArrow(search, "a long, b long").distinct()
@@ -258,17 +276,55 @@ def still_apart(members: DataFrame, percent: int) -> DataFrame:
 
 def near_links(docs: DataFrame, key: str, text: str, words: int, percent: int, nodes: DataFrame, star: DataFrame) -> DataFrame:
     """``a, b``: links between sets that join the same groups as all similar pairs would."""
+    sets = nodes.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.first("mark").alias("mark"), F.first("sketch").alias("sketch"))
+
+    @F.arrow_udf("boolean")
+    def close(a: pa.Array, b: pa.Array, size: pa.Array) -> pa.Array:
+        apart = np.array([differing(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], np.int64)
+        return pa.array((100 + percent) * apart <= (100 - percent) * size.to_numpy())
+
+    def check(pairs: DataFrame) -> DataFrame:
+        """Similar pairs: by their sketches first, then by their whole sets."""
+        left, right = ([F.col("id").alias(i), F.col("sketch").alias(x), F.col("size").alias(n)] for i, x, n in (("a", "x", "m"), ("b", "y", "n")))
+        likely = pairs.join(sets.select(*left), "a").join(sets.select(*right), "b").filter(close("x", "y", F.col("m") + F.col("n")))
+        return verified(likely.select("a", "b"), docs.select(F.col(key).alias("key"), text), text, sets, words, percent)
+
     first = star.filter(similar_sizes("size_a", "size_b", percent)).select("a", "b").distinct()
+    links = check(first)
     members = star.select("signature", F.col("a").alias("id"), F.col("size_a").alias("size")).distinct().union(star.select("signature", "b", "size_b"))
-    wanted = members.select("id").distinct().join(nodes.groupBy("id").agg(F.min("key").alias("key")), "id")
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("t")).join(wanted, "key")
-    sets = cut_lineage(found.select("id", packed_sets(F.col("t"), words).alias("s")).filter("s.of = id").select("id", "s.ngrams", "s.sketch"))
-    links = cut_lineage(verified(first, sets, percent))
-    labels = connected_components(members.select("id"), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    placed = cut_lineage(members.join(labels, "id"))
-    split = placed.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    apart = placed.join(split.filter("least < most").select("signature", "blocks"), "signature").join(sets.select("id", "sketch"), "id")
-    return links.unionByName(verified(still_apart(apart, percent), sets, percent))
+    # The first round joins most of a group through nearest partners. The second then compares
+    # all rows that share a bucket, had a partner and are still apart, so no link is lost.
+    for nearest in (True, False):
+        labels = connected_components(members.select("id"), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        placed = members.join(labels, "id")
+        split = placed.groupBy("signature").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("n"))
+        # A bucket of two has no pair that isn't compared yet.
+        split = split.filter((F.col("least") < F.col("most")) & (F.col("n") > (2 if nearest else 1))).select("signature", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        pairs = cut_lineage(still_apart(placed.join(split, "signature").join(sets.select("id", "mark"), "id"), percent, nearest))
+        links = cut_lineage(links.unionByName(check(pairs)))
+        members = members.join(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "id").select("signature", "id", "size")
+    return links
+
+
+def maybe_in(rows: DataFrame, key: str) -> Column:
+    """A test that holds for every key in ``rows`` and for few others.
+
+    It looks keys up in a bitmap of ``FILTER_BITS`` bits, whatever the number of rows, so
+    that most other rows are dropped before a join shuffles their texts.
+    """
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    maps = rows.groupBy(F.bitmap_bucket_number(bit).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for r in maps:
+        bits[r.n - 1] = np.frombuffer(r.bits, np.uint8)
+    bits = bits.ravel()
+
+    @F.arrow_udf("boolean")
+    def test(column: pa.Array) -> pa.Array:
+        at = column.to_numpy()
+        return pa.array((bits[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return test(bit - 1)
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
