@@ -55,6 +55,12 @@ def parse_integral(text: Column) -> Column:
     past the 64-bit range give null.
     """
     short = text.rlike(SHORT_INTEGER_PATTERN)
-    as_decimal = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,18)"))
-    whole = F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint"))
-    return F.when(short, text.try_cast("bigint")).otherwise(whole)
+    # The digits decide: the number is whole if its last digit other than 0 stands left of
+    # the decimal point, after the exponent has moved the point.
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(F.regexp_extract(text, r"^[+-]?([0-9.]*)", 1), r"\.", "")
+    kept = F.regexp_replace(digits, r"0+$", "")
+    is_whole = (kept == "") | (exponent - F.length(fraction) + F.length(digits) - F.length(kept) >= 0)
+    number = F.when(text.rlike(NUMBER_PATTERN) & is_whole, text.try_cast("decimal(38,0)"))
+    return F.when(short, text.try_cast("bigint")).otherwise(number.try_cast("bigint"))

@@ -65,13 +65,16 @@ def rectangle_ring(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Co
 
 
 def number_text(value: Column) -> Column:
-    """Plain decimal text for a double (no exponent), as written to result files."""
+    """Text for a double that parses back to the same double, as written to result files.
+
+    It has no exponent where 12 decimals are enough.
+    """
     plain = F.regexp_replace(
         F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"0+$", ""),
         r"\.$",
         ".0",
     )
-    return F.coalesce(plain, value.cast("string"))
+    return F.when(plain.try_cast("double") == value, plain).otherwise(value.cast("string"))
 
 
 def point_line(x: Column, y: Column) -> Column:

@@ -155,8 +155,8 @@ def min_squared_distance(xs: np.ndarray, ys: np.ndarray) -> float | None:
     for ox, oy in ((0, 0), (1, 0), (1, 1), (0, 1), (-1, 1)):
         shifted = cells.assign(cx=cells["cx"] + ox, cy=cells["cy"] + oy)
         m = cells.merge(shifted, on=["cx", "cy"], suffixes=("_a", "_b"))
-        if ox == 0 and oy == 0:
-            m = m[m["i_a"] < m["i_b"]]
+        # Far from 0, a shifted cell may round to itself and pair a point with itself.
+        m = m[m["i_a"] < m["i_b"]] if ox == 0 and oy == 0 else m[m["i_a"] != m["i_b"]]
         if len(m) == 0:
             continue
         d = pts[m["i_a"].to_numpy()] - pts[m["i_b"].to_numpy()]

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridplane.operators.range import range_query
 from gridplane.sources import lines as L
 from gridplane.sources import tables as TB
 
@@ -35,6 +36,12 @@ def sightings(spark: SparkSession, base: str) -> DataFrame:
     return TB.valid_sightings(TB.read_table(spark, base, "sightings"))
 
 
+def sightings_in_window(spark: SparkSession, base: str, window, closed: bool = False) -> DataFrame:
+    """Valid sightings inside a window. Its bounds reach the Parquet scan, because they
+    apply to the stored columns, before -0.0 is cleared."""
+    return TB.valid_sightings(range_query(TB.read_table(spark, base, "sightings"), window, closed))
+
+
 def footprints(spark: SparkSession, base: str) -> DataFrame:
     """Valid footprints, normalized."""
     return TB.valid_footprints(TB.read_table(spark, base, "footprints"))

@@ -18,7 +18,6 @@ from gridplane.operators import join as J
 from gridplane.operators import union as U
 from gridplane.operators.hull import convex_hull, hull_measures
 from gridplane.operators.pairs import closest_pair, farthest_pair
-from gridplane.operators.range import range_query
 from gridplane.functions.shapes import rectangle_ring, rings_wkt
 from gridplane.operators.rings import polygon_rings
 from gridplane.plans import inputs as I
@@ -131,17 +130,15 @@ def _window(spark, base, window):
 
 def range_query_sightings(spark: SparkSession, base: str, window=None) -> DataFrame:
     """Sightings strictly inside a window (boundary excluded)."""
-    pts = I.sightings(spark, base).select("pt_id", "x", "y")
-    return range_query(pts, _window(spark, base, window), closed=False)
+    return I.sightings_in_window(spark, base, _window(spark, base, window)).select("pt_id", "x", "y")
 
 
 def range_query_closed(spark: SparkSession, base: str, window=None) -> DataFrame:
     """Sightings inside a window, boundary included."""
-    pts = I.sightings(spark, base).select("pt_id", "x", "y")
-    return range_query(pts, _window(spark, base, window), closed=True)
+    return I.sightings_in_window(spark, base, _window(spark, base, window), closed=True).select("pt_id", "x", "y")
 
 
-DEFAULT_SLICE = (dt.datetime(2026, 5, 1), dt.datetime(2026, 7, 1))
+DEFAULT_SLICE = (dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc))
 
 
 def range_query_time_slice(
@@ -150,9 +147,8 @@ def range_query_time_slice(
     """Sightings strictly inside a window and observed in [t_from, t_to)."""
     t_from = t_from or DEFAULT_SLICE[0]
     t_to = t_to or DEFAULT_SLICE[1]
-    pts = I.sightings(spark, base).select("pt_id", "x", "y", "observed_at")
-    pts = pts.filter((F.col("observed_at") >= F.lit(t_from)) & (F.col("observed_at") < F.lit(t_to)))
-    return range_query(pts, _window(spark, base, window), closed=False)
+    hits = I.sightings_in_window(spark, base, _window(spark, base, window)).select("pt_id", "x", "y", "observed_at")
+    return hits.filter((F.col("observed_at") >= F.lit(t_from)) & (F.col("observed_at") < F.lit(t_to)))
 
 
 def approx_range_count(spark: SparkSession, base: str, window=None) -> DataFrame:
@@ -161,8 +157,7 @@ def approx_range_count(spark: SparkSession, base: str, window=None) -> DataFrame
     The pushed-down scan with a count is already the fast path, so the
     estimate is the exact count.
     """
-    pts = I.sightings(spark, base).select("x", "y")
-    hits = range_query(pts, _window(spark, base, window), closed=False)
+    hits = I.sightings_in_window(spark, base, _window(spark, base, window))
     return hits.agg(F.count(F.lit(1)).cast("double").alias("n_est"))
 
 

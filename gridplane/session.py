@@ -31,7 +31,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir must name a shared folder for iterative jobs"
             )
         configured = tempfile.mkdtemp(prefix="gridplane-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -25,7 +25,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -111,6 +111,12 @@ def _overwrite(out: str):
     return write
 
 
+def utc_hour(time: Column) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session's time zone."""
+    seconds = F.unix_seconds(time)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
 def start_box_counts(stream: DataFrame, boxes: DataFrame, out: str, checkpoint: str, hourly: bool = False,
                      available_now=True):
     """Running count of contained sightings per distinct box (and observed hour)."""
@@ -118,7 +124,7 @@ def start_box_counts(stream: DataFrame, boxes: DataFrame, out: str, checkpoint:
     if hourly:
         pts = pts.filter(F.col("observed_at").isNotNull())
     pairs = J.point_join(boxes.select(*BOX).distinct(), pts)
-    keys = BOX + ([F.date_trunc("hour", "observed_at").alias("hour")] if hourly else [])
+    keys = BOX + ([utc_hour(F.col("observed_at")).alias("hour")] if hourly else [])
     counts = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
     writer = (
         counts.writeStream.outputMode("complete").foreachBatch(_overwrite(out))
