@@ -25,8 +25,7 @@ from gridplane.session import cut_lineage, ship_package
 
 WORDS = 5
 PERCENT = 80
-THIN = 2
-SPARE = 0.15
+SPARE = 0.25
 MARK_BITS = 1024
 BLOCK = 500
 FILTER_BITS = 1 << 23
@@ -68,16 +67,16 @@ class Signatures:
         apart = (100 - self.percent) * 2 * self.ends[band] // (100 + self.percent)
         if not apart:
             return np.zeros(0, np.uint64)  # only equal sets are similar, and these are one node
-        # Of ``parts`` parts, at least ``spare`` + 1 are equal in both sets. So up to
-        # ``spare`` parts with hardly any members, which agree by chance, can be left out.
+        # Of ``parts`` parts, at least ``spare`` + 1 are equal in both sets. Both sets rank
+        # these alike, so each can leave out its ``spare`` thinnest parts, which agree by
+        # chance most often, and the highest of the equal ones remains in both.
         spare = int(np.ceil(SPARE * (apart + 1)))
         parts = apart + 1 + spare
         part = ((ngrams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, texts.mix(ngrams))
         signature = texts.mix(sums + np.arange(1, parts + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band << 40))
-        thin = np.bincount(part, minlength=parts) < THIN
-        return signature[~thin] if thin.sum() <= spare else signature
+        return signature[np.lexsort((signature, np.bincount(part, minlength=parts)))[spare:]] >> np.uint64(16)
 
 
 def sketch(ngrams: np.ndarray, bits: int) -> np.ndarray:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 """Texts are handled in groups of about this many bytes, which bounds memory."""
 
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
