@@ -11,8 +11,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from gridplane.session import cut_lineage, ship_package
 
 TOPICS = 8
 BINS = 64
+ROUNDS = 8
 FLATTENING = 0.7
 KEPT_TOKENS = 0.8
 MOST_CELLS = 1_000_000
@@ -67,10 +66,22 @@ def fit_topics(docs: DataFrame, text: str = "text", language: str = "lang", topi
     means = {r.l: np.array(r.m) for r in rows.groupBy("l").agg(F.array(*[F.avg(F.col("v")[i]) for i in range(BINS)]).alias("m")).collect()}
     if not means:
         return None
-    mean_of = F.create_map(*[x for code, m in means.items() for x in (F.lit(code), F.array(*map(F.lit, m.tolist())))])
-    centred = rows.select(array_to_vector(F.zip_with("v", F.element_at(mean_of, F.col("l")), lambda a, b: a - b)).alias("features"))
-    model = KMeans(k=topics, seed=1, maxIter=10, initMode="random").fit(centred)
-    return TopicModel(means, np.array(model.clusterCenters(), np.float32))
+
+    @F.arrow_udf("int")
+    def nearest(vectors: pa.Array, codes: pa.Array) -> pa.Array:
+        found = model.topics(np.asarray(vectors.flatten(), np.float32).reshape(-1, BINS), codes.to_pylist())
+        return pa.array(found.astype(np.int32))
+
+    model = TopicModel(means, (np.random.default_rng(1).normal(size=(topics, BINS)) / BINS).astype(np.float32))
+    for _ in range(ROUNDS):
+        # One row per topic and language. A topic without texts keeps its centre.
+        found = rows.groupBy(nearest("v", "l").alias("topic"), "l").agg(F.count("*").alias("n"), F.array(*[F.avg(F.col("v")[i]) for i in range(BINS)]).alias("m")).collect()
+        centres = model.centres.copy()
+        for topic in {r.topic for r in found}:
+            mine = [r for r in found if r.topic == topic]
+            centres[topic] = np.average([np.array(r.m) - means[r.l] for r in mine], axis=0, weights=[r.n for r in mine])
+        model = TopicModel(means, centres)
+    return model
 
 
 def profile(text: Column, language: Column, model: TopicModel | None) -> Column:
