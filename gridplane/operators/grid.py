@@ -29,7 +29,9 @@ SPAN = 8
 # Cell numbers are clamped to stay inside 64 bits; clamping is monotone, so
 # far-away coordinates share the outermost cells and the exact test decides.
 CLAMP = 1.0e15
-MAX_LEVEL = 300
+# Levels thin out towards the top, so that a few huge rectangles add few levels. On the
+# last one a single cell holds every finite coordinate.
+LEVELS = (*range(9), *(8 + 2**k for k in range(11)))
 
 LEVEL, CX, CY = "_lvl", "_cx", "_cy"
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
@@ -46,10 +48,11 @@ def cell_of(v: Column, size: Column) -> Column:
 def own_level(base: float, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
     side = F.greatest(xmax - xmin, ymax - ymin)
     fits = float(SPAN - 1) * float(base)
-    raw = F.ceil(F.log(side / F.lit(fits)) / F.lit(math.log(BRANCH)))
-    return F.when(side <= F.lit(fits), F.lit(0)).otherwise(
-        F.least(raw, F.lit(MAX_LEVEL))
-    ).cast("int")
+    raw = F.log(side / F.lit(fits)) / F.lit(math.log(BRANCH))
+    level = F.when(side <= F.lit(fits), F.lit(0))
+    for v in LEVELS[1:-1]:
+        level = level.when(raw <= F.lit(float(v)), F.lit(v))
+    return level.otherwise(F.lit(LEVELS[-1])).cast("int")
 
 
 @dataclass(frozen=True)
@@ -62,9 +65,10 @@ class GridSpec:
 
 def _level_for(side: float, base: float) -> int:
     fits = (SPAN - 1) * base
-    if not math.isfinite(side) or side <= fits:
+    if side <= fits:
         return 0
-    return min(MAX_LEVEL, int(math.ceil(math.log(side / fits) / math.log(BRANCH))))
+    raw = math.log(side / fits) / math.log(BRANCH)
+    return next((v for v in LEVELS[1:] if raw <= v), LEVELS[-1])
 
 
 def plan_grid(*sides: tuple[DataFrame, tuple[str, str, str, str]], quantile: float = 0.5) -> GridSpec:
@@ -88,7 +92,8 @@ def plan_grid(*sides: tuple[DataFrame, tuple[str, str, str, str]], quantile: flo
     q = row["q"] if row else None
     base = float(q) if q is not None and math.isfinite(q) and q > 0 else 1.0
     top = row["m"] if row and row["m"] is not None else 0.0
-    return GridSpec(base, tuple(range(_level_for(float(top), base) + 1)))
+    highest = _level_for(float(top), base)
+    return GridSpec(base, tuple(v for v in LEVELS if v <= highest))
 
 
 def _with_level(df: DataFrame, base: float, bounds) -> DataFrame:
@@ -154,34 +159,32 @@ def rect_rect_pairs(
     b_bounds: tuple[str, str, str, str] = ("bxmin", "bymin", "bxmax", "bymax"),
     keys: tuple[str, ...] = (),
     spec: GridSpec | None = None,
-    cap_b_level: bool = False,
+    any_b_size: bool = False,
 ) -> DataFrame:
     """All (a, b) rows whose closed rectangles intersect (touching included).
 
     ``a`` has bounds ``xmin, ymin, xmax, ymax`` and ``b`` has ``b_bounds``;
     other columns are carried and must not clash, except ``keys``. Each
-    matching pair of rows is returned exactly once. ``cap_b_level`` keeps
-    ``b`` within the levels of ``spec`` (for a stream, whose sizes cannot be
-    measured up front); a larger ``b`` rectangle then spans more cells.
+    matching pair of rows is returned exactly once. ``any_b_size`` places
+    ``a`` on every level that ``b`` may have, for a stream, whose sizes can't be
+    measured up front.
     """
     spec = spec or plan_grid((a, BOUNDS), (b, b_bounds))
     base = spec.base
     la = _with_level(a, base, BOUNDS)
     lb = _with_level(b, base, b_bounds)
-    if cap_b_level:
-        lb = lb.withColumn(LEVEL, F.least(F.col(LEVEL), F.lit(max(spec.levels))))
 
     def own(df, bounds):
         return _explode_at(df, base, bounds, F.col(LEVEL))
 
-    def visiting(df, bounds):
-        coarser = F.filter(_level_array(spec.levels), lambda lv: lv > F.col(LEVEL))
+    def visiting(df, bounds, levels=spec.levels):
+        coarser = F.filter(_level_array(levels), lambda lv: lv > F.col(LEVEL))
         return _explode_at(df.withColumn(LEVEL, F.explode(coarser)), base, bounds, F.col(LEVEL))
 
     a_own = own(la, BOUNDS)
     b_own = own(lb, b_bounds)
     b_all = b_own.unionByName(visiting(lb, b_bounds))
-    a_visit = visiting(la, BOUNDS)
+    a_visit = visiting(la, BOUNDS, LEVELS if any_b_size else spec.levels)
     on = [LEVEL, CX, CY, *keys]
     pairs = a_own.join(b_all, on=on).unionByName(a_visit.join(b_own, on=on))
     axmin, aymin, axmax, aymax = (F.col(c) for c in BOUNDS)

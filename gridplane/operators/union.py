@@ -9,7 +9,8 @@ uncovered quadrant is an outline vertex.
 
 Those quadrant flags also give exact area and perimeter with plain sums:
 with ``c = ne - nw - se + sw`` the indicator of the union is
-``sum(c * H(x - xv) * H(y - yv))``, so ``area = sum(c * xv * yv)``; and the
+``sum(c * H(x - xv) * H(y - yv))``, so ``area = sum(c * xv * yv)``, with coordinates
+relative to the least ones of the group so that no digits are lost far out; and the
 boundary runs right of a vertex exactly when ``ne != se``, up when
 ``ne != nw`` (and likewise left and down), so the boundary length is
 ``sum(xv * (left - right) + yv * (down - up))``.
@@ -92,8 +93,14 @@ def _bit(c: Column) -> Column:
 def union_measures(rects: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Covered area and boundary length of the union, per group."""
     flags = quadrant_flags(rects, keys)
+    least = [F.min("xmin").alias("_x0"), F.min("ymin").alias("_y0")]
+    if keys:
+        flags = flags.join(positive_area(rects).groupBy(*keys).agg(*least), on=list(keys))
+    else:
+        origin = positive_area(rects).agg(*least).first()
+        flags = flags.withColumns({c: F.lit(origin[c]).cast("double") for c in ("_x0", "_y0")})
     ne, nw, se, sw = (_bit(F.col(c)) for c in ("ne", "nw", "se", "sw"))
-    x, y = F.col("x"), F.col("y")
+    x, y = F.col("x") - F.col("_x0"), F.col("y") - F.col("_y0")
     weight = ne - nw - se + sw
     left, right = _bit(F.col("nw") != F.col("sw")), _bit(F.col("ne") != F.col("se"))
     up, down = _bit(F.col("ne") != F.col("nw")), _bit(F.col("se") != F.col("sw"))
@@ -208,3 +215,20 @@ def union_components(rects: DataFrame, id_col: str = "rect_id", keys: tuple[str,
         F.col(f"id.{id_col}").alias(id_col),
         F.col(f"label.{id_col}").alias("polygon_id"),
     )
+
+
+def polygon_members(rects: DataFrame, id_col: str = "rect_id", keys: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct rectangles of positive area with the ``piece`` that holds them.
+
+    Here every distinct rectangle is a node of its own, so the distant outlines of one
+    id fall into separate pieces. ``piece`` is the least rectangle in it, as text that
+    starts with its id; ``polygon_id`` is that id.
+    """
+    bounds = ["xmin", "ymin", "xmax", "ymax"]
+    nodes = positive_area(rects).select(*keys, F.struct(id_col, *bounds).alias("_node"), *bounds).distinct()
+    nodes = cut_lineage(nodes)
+    labels = union_components(nodes, "_node", keys)
+    return nodes.join(labels, on=[*keys, "_node"]).select(
+        *keys, F.col(f"polygon_id.{id_col}").alias("polygon_id"),
+        F.concat_ws(" ", *[F.col(f"polygon_id.{c}").cast("string") for c in (id_col, *bounds)]).alias("piece"), *bounds,
+    )

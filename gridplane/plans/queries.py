@@ -10,6 +10,7 @@ range window file).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from gridplane.operators.rings import polygon_rings
 from gridplane.plans import inputs as I
 from gridplane.sources import lines as L
 from gridplane.sources import tables as TB
-from gridplane.session import cut_lineage
+from gridplane.session import cut_lineage, work_dir
+from gridplane.sources.sinks import write_table
 
 BOX = ["window_id", "xmin", "ymin", "xmax", "ymax"]
 FOOTPRINT = ["rect_id", "xmin", "ymin", "xmax", "ymax"]
@@ -33,7 +35,19 @@ FOOTPRINT = ["rect_id", "xmin", "ymin", "xmax", "ymax"]
 
 
 def _parse(spark, base, name, cols):
-    return I.parsed(spark, base, name).select(*cols)
+    """Accepted rows of a raw table; its other lines go to a quarantine table."""
+    good, bad = L.parse_lines(I.raw_lines(spark, base, name), I.RAW_KIND[name])
+    write_table(bad, os.path.join(work_dir(spark, name), "rejected"))
+    return good.select(*cols)
+
+
+def _ingest(spark, base, name, clean):
+    """Write the cleaned table and the left-out rows with their reason; return the first."""
+    good, bad = clean(TB.read_table(spark, base, name))
+    out = work_dir(spark, name)
+    write_table(bad, os.path.join(out, "rejected"))
+    write_table(good, os.path.join(out, "clean"))
+    return spark.read.parquet(os.path.join(out, "clean"))
 
 
 def parse_xy_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -88,17 +102,17 @@ def rejected_line_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_sightings(spark: SparkSession, base: str) -> DataFrame:
     """Distinct sightings rows with finite coordinates (-0.0 cleared)."""
-    return TB.clean_sightings(TB.read_table(spark, base, "sightings"))[0]
+    return _ingest(spark, base, "sightings", TB.clean_sightings)
 
 
 def ingest_footprints(spark: SparkSession, base: str) -> DataFrame:
     """Distinct normalized valid footprints with a ``zero_area`` flag."""
-    return TB.clean_footprints(TB.read_table(spark, base, "footprints"))[0]
+    return _ingest(spark, base, "footprints", TB.clean_footprints)
 
 
 def ingest_search_boxes(spark: SparkSession, base: str) -> DataFrame:
     """Distinct normalized valid search boxes."""
-    return TB.clean_search_boxes(TB.read_table(spark, base, "search_boxes"))[0]
+    return _ingest(spark, base, "search_boxes", TB.clean_search_boxes)
 
 
 def footprint_rings(spark: SparkSession, base: str) -> DataFrame:
@@ -490,23 +504,21 @@ def union_vertices_rect_lines(spark: SparkSession, base: str) -> DataFrame:
     return U.union_vertices(I.parsed(spark, base, "rect_lines")).select("x", "y", "is_corner")
 
 
-def _polygon_rings(members: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    flags = U.quadrant_flags(cut_lineage(members), keys)
-    return polygon_rings(flags, keys)
+def _polygon_rings(rects: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per polygon; one id with distant outlines may name several."""
+    names = (*keys, "polygon_id", "piece")
+    members = cut_lineage(U.polygon_members(rects, "rect_id", keys))
+    return polygon_rings(U.quadrant_flags(members, names), names).drop("piece")
 
 
 def union_polygon_rings(spark: SparkSession, base: str) -> DataFrame:
     """Footprint union as polygons with holes: ``polygon_id, rings`` (shell first)."""
-    return _polygon_rings(_members(spark, base), ("polygon_id",))
+    return _polygon_rings(I.footprints(spark, base))
 
 
 def union_polygons_per_layer(spark: SparkSession, base: str) -> DataFrame:
     """Each layer's footprint union as polygons with holes."""
-    fps = _positive_footprints(spark, base).filter(F.col("layer").isNotNull())
-    fps = fps.select("layer", *FOOTPRINT)
-    labels = U.union_components(fps, "rect_id", ("layer",))
-    members = fps.join(labels, on=["layer", "rect_id"])
-    return _polygon_rings(members, ("layer", "polygon_id"))
+    return _polygon_rings(I.footprints(spark, base).filter(F.col("layer").isNotNull()), ("layer",))
 
 
 def union_wkt_export(spark: SparkSession, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,17 +59,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read plain text files into ``file_name, line_no, line`` rows.
 
-    Each file is read whole so that line numbers are exact; line endings are
-    split on ``\\n`` and a carriage return stays in the line (the parsers trim
-    it). A trailing newline does not add an empty last line.
+    Large files are split over tasks. Spark numbers the lines within each block of a
+    file, and the line counts of the blocks before it give the rest. Lines end at
+    ``\\n``; a carriage return stays in the line (the parsers trim it).
     """
-    whole = spark.read.text(path, wholetext=True)
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
-    return whole.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-    ).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_n"), F.col("value").alias("line"),
+    )
+    blocks = raw.groupBy("file_name", "_block").agg(F.min("_n").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return raw.join(starts, ["file_name", "_block"]).select(
+        "file_name", (F.col("_n") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line"
     )
 
 

@@ -1,27 +1,25 @@
-"""Writers for result files and quarantine tables."""
+"""Writers for result files and quarantine tables.
+
+Output that exists is an error unless the caller asks for the save mode ``overwrite``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
 
-def write_lines(df: DataFrame, line: Column, path: str, order_by: list[Column]) -> None:
-    """Write one text line per row, headerless, globally ordered, in one part file.
+def write_lines(df: DataFrame, line: Column, path: str, order_by: list[Column], mode: str = "error", one_file: bool = True) -> None:
+    """Write one text line per row, headerless and in order.
 
-    The sort runs distributed (range partitioning); only the final write is
-    one task, which is what a single output file requires. A rerun replaces
-    earlier output.
+    ``one_file`` sorts and writes in one task, for results that a person or a small
+    tool reads. Without it the sort is distributed and part files follow the order.
     """
-    (
-        df.select(line.alias("value"), *[c.alias(f"_k{i}") for i, c in enumerate(order_by)])
-        .orderBy(*[f"_k{i}" for i in range(len(order_by))])
-        .select("value")
-        .coalesce(1)
-        .write.mode("overwrite")
-        .text(path)
-    )
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Write a Parquet table, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+    keys = [f"_k{i}" for i in range(len(order_by))]
+    rows = df.select(line.alias("value"), *[c.alias(k) for c, k in zip(order_by, keys)])
+    ordered = rows.repartition(1).sortWithinPartitions(*keys) if one_file else rows.orderBy(*keys)
+    ordered.select("value").write.mode(mode).text(path)
+
+
+def write_table(df: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a Parquet table."""
+    df.write.mode(mode).parquet(path)

@@ -96,7 +96,7 @@ def start_footprint_box_pairs(stream: DataFrame, boxes: DataFrame, out: str, che
     fixed = boxes.select(*BOX)
     spec = grid.plan_grid((fixed, grid.BOUNDS))
     renamed = fps.withColumnsRenamed({"xmin": "bxmin", "ymin": "bymin", "xmax": "bxmax", "ymax": "bymax"})
-    pairs = grid.rect_rect_pairs(fixed, renamed, spec=spec, cap_b_level=True).select("window_id", "rect_id")
+    pairs = grid.rect_rect_pairs(fixed, renamed, spec=spec, any_b_size=True).select("window_id", "rect_id")
     writer = pairs.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -166,9 +166,11 @@ def _update_hull(key, batches, state):
 
 def _replace_layers(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Folder names can't hold every text, such as an empty one, so a hash names them.
         (
-            batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("layer").parquet(out)
+            batch.withColumn("layer_hash", F.sha2("layer", 256))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("layer_hash").parquet(out)
         )
 
     return write
@@ -204,7 +206,7 @@ def _closest_from_log(log: str, answer: str):
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(log)
         )
-        seen = spark.read.parquet(log).select("x", "y")
+        seen = spark.read.schema("x double, y double").parquet(log)
         closest_pair(seen).write.mode("overwrite").parquet(answer)
 
     return write
@@ -239,16 +241,6 @@ def start_xy_file_ingest(lines: DataFrame, out: str, quarantine: str, checkpoint
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def text_file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Text files landing in ``folder`` as a stream of (file_name, line_no, line)."""
-    whole = spark.readStream.format("text").option("wholetext", "true").load(folder)
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
-    return whole.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
 # ---------------------------------------------------------------- runs over a data folder
 
 

@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gridplane.plans import jobs as JB
 from gridplane.sources import lines as L
@@ -23,8 +24,8 @@ def _part(path):
 
 
 def test_range_query_writes_sorted_ids(spark, tmp_path):
-    pts = str(tmp_path / "pts")
-    wins = str(tmp_path / "wins")
+    pts = str(tmp_path / "pts.parquet")
+    wins = str(tmp_path / "wins.parquet")
     # Point 10 lies inside; -1 is an ordinary id; boundary points are out.
     _write_lines(spark, pts, [("p.csv", i + 1, l) for i, l in enumerate(
         ["id,x,y", "10,2,2", "2,1,3", "3,0,2", "4,4,4", "5,9,9", "-1,3,3", "2,1,3"])])
@@ -33,15 +34,17 @@ def test_range_query_writes_sorted_ids(spark, tmp_path):
     ids = JB.run_range_query(spark, pts, wins, "w.csv", out)
     assert sorted(r.id for r in ids.collect()) == [-1, 2, 2, 10]
     assert _part(out) == ["-1", "2", "2", "10"]
-    JB.run_range_query(spark, pts, wins, "w.csv", out)
+    with pytest.raises(AnalysisException):  # earlier output is only replaced on request
+        JB.run_range_query(spark, pts, wins, "w.csv", out)
+    JB.run_range_query(spark, pts, wins, "w.csv", out, JB.Options(mode="overwrite"))
     assert _part(out) == ["-1", "2", "2", "10"]
     with pytest.raises(ValueError):
         JB.run_range_query(spark, pts, wins, "empty.csv", str(tmp_path / "out2"))
 
 
 def test_spatial_join_lines_and_mode_check(spark, tmp_path):
-    objs = str(tmp_path / "objs")
-    wins = str(tmp_path / "wins")
+    objs = str(tmp_path / "objs.parquet")
+    wins = str(tmp_path / "wins.parquet")
     _write_lines(spark, objs, [("o.csv", i + 1, l) for i, l in enumerate(
         ["10,2,2", "2,1,3", "3,0,2", "4,4,4", "5,9,9", "-1,3,3"])])
     _write_lines(spark, wins, [("w.csv", 1, "1,0,0,4,4"), ("w.csv", 2, "2,20,20,30,30")])
@@ -53,3 +56,46 @@ def test_spatial_join_lines_and_mode_check(spark, tmp_path):
     with pytest.raises(ValueError):
         JB.run_spatial_join(spark, objs, wins, str(tmp_path / "never"), "polygon")
     assert not os.path.exists(tmp_path / "never")
+
+
+def test_text_files_give_what_tables_of_lines_give(spark, tmp_path):
+    folder = tmp_path / "points"
+    folder.mkdir()
+    (folder / "a.csv").write_text("x,y\n0,0\r\n4,0\n4,4\n0,4\n1e-13,2\n")
+    (folder / "b.csv").write_text("2,2\n\n2,2.25\njunk")
+    rejected = str(tmp_path / "rejected")
+    JB.run_convex_hull(spark, str(folder), str(tmp_path / "hull"), JB.Options(rejected))
+    assert _part(str(tmp_path / "hull")) == ["0.0,0.0", "0.0,4.0", "4.0,0.0", "4.0,4.0"]
+    bad = spark.read.parquet(rejected).collect()
+    assert sorted((r.file_name[-5:], r.line_no) for r in bad) == [("a.csv", 1), ("b.csv", 2), ("b.csv", 4)]
+    JB.run_closest_pair(spark, str(folder), str(tmp_path / "closest"))
+    assert _part(str(tmp_path / "closest")) == ["2.0,2.0", "2.0,2.25"]
+    JB.run_farthest_pair(spark, str(folder / "a.csv"), str(tmp_path / "farthest"))
+    assert _part(str(tmp_path / "farthest")) == ["0.0,0.0", "4.0,4.0"]
+    with pytest.raises(ValueError, match="line"):
+        JB.run_convex_hull(spark, str(folder), str(tmp_path / "never"), JB.Options(fail_on_invalid=True))
+
+
+def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path):
+    path = tmp_path / "long.csv"
+    path.write_text("".join(f"{i},{i % 7}\n" for i in range(1, 5001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = L.read_text_lines(spark, str(path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.line_no for r in rows) == list(range(1, 5001))
+    assert all(r.line == f"{r.line_no},{r.line_no % 7}" for r in rows)
+
+
+def test_union_job_writes_vertices_and_polygons(spark, tmp_path):
+    path = tmp_path / "rects.csv"
+    path.write_text("0,0,1,1\n1,1,2,2\n0,-1,3,0\n2,-1,3,2\n9,9,9,12\n")
+    out, polygons = str(tmp_path / "vertices"), str(tmp_path / "polygons")
+    JB.run_rectangle_union(spark, str(path), out, polygons)
+    assert _part(out)[:2] == ["0.0,-1.0", "0.0,0.0"]
+    assert _part(polygons) == [
+        "POLYGON ((0.0 -1.0, 3.0 -1.0, 3.0 2.0, 1.0 2.0, 1.0 1.0, 0.0 1.0, 0.0 -1.0), "
+        "(1.0 0.0, 1.0 1.0, 2.0 1.0, 2.0 0.0, 1.0 0.0))"
+    ]

@@ -125,3 +125,27 @@ def test_rings_of_a_frame_and_areas(spark):
         shell, holes = rs[0], rs[1:]
         assert _ring_area(shell) > 0 and all(_ring_area(h) < 0 for h in holes)
         assert sum(_ring_area(r) for r in rs) == pytest.approx(areas[pid])
+
+
+def test_one_shell_per_row_when_an_id_has_distant_outlines(spark):
+    from gridplane.plans.queries import _polygon_rings
+
+    rows = [(7, 0.0, 0.0, 1.0, 1.0), (7, 5.0, 5.0, 6.0, 6.0), (7, 1.0, 1.0, 2.0, 2.0), (8, 5.5, 5.0, 7.0, 6.0)]
+    got = _polygon_rings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.polygon_id, len(r.rings), _ring_area(r.rings[0])) for r in got) == [(7, 1, 1.0), (7, 1, 1.0), (7, 1, 2.0)]
+
+
+def test_area_far_from_the_origin(spark):
+    x = 100_000_000.1
+    df = spark.createDataFrame([(1, x, x, x + 1, x + 1)], SCHEMA)
+    assert U.union_measures(df).first().area == pytest.approx(1, abs=1e-6)
+    assert U.union_measures(df, ("rect_id",)).first().area == pytest.approx(1, abs=1e-6)
+
+
+def test_join_with_a_rectangle_as_wide_as_numbers_go(spark):
+    from gridplane.operators.join import rectangle_join
+
+    near = [(1, 0.0, 0.0, 2.0, 2.0), (2, -1e308, -1e308, 1e308, 1e308), (3, 50.0, 50.0, 51.0, 51.0)]
+    a = spark.createDataFrame(near, SCHEMA)
+    pairs = rectangle_join(a, a.withColumnRenamed("rect_id", "other")).select("rect_id", "other").collect()
+    assert sorted(map(tuple, pairs)) == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 2), (3, 3)]
