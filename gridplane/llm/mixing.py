@@ -53,29 +53,42 @@ class TopicModel:
         return ((rows[:, None, :] - self.centres) ** 2).sum(axis=2).argmin(axis=1)
 
 
-def fit_topics(docs: DataFrame, text: str = "text", language: str = "lang", topics: int = TOPICS) -> TopicModel | None:
-    """Cluster the vocabularies of all texts. Returns None for an empty table."""
+def vocabularies(docs: DataFrame, text: str = "text", source: str = "source", language: str = "lang") -> DataFrame:
+    """A stored table of source, lang, tokens and vocabulary ``v``, one row per text."""
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("tokens long, v array<float>")
     def row(column: pa.Array) -> pa.Array:
-        rows = vocabulary(column)[1]
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * BINS, pa.array(rows.ravel()))
+        counts, rows = vocabulary(column)
+        vectors = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * BINS, pa.array(rows.ravel()))
+        return pa.StructArray.from_arrays([pa.array(counts), vectors], ["tokens", "v"])
+
+    found = docs.select(F.col(source).alias("source"), F.col(language).alias("lang"), row(F.col(text)).alias("r"))
+    return cut_lineage(found.select("source", "lang", "r.*"))
 
-    rows = cut_lineage(docs.select(F.coalesce(F.col(language), F.lit("")).alias("l"), row(F.col(text)).alias("v")))
-    means = {r.l: np.array(r.m) for r in rows.groupBy("l").agg(F.array(*[F.avg(F.col("v")[i]) for i in range(BINS)]).alias("m")).collect()}
-    if not means:
-        return None
+
+def nearest_topic(model: TopicModel) -> Column:
+    """The topic of every row of a table of vocabularies."""
 
     @F.arrow_udf("int")
     def nearest(vectors: pa.Array, codes: pa.Array) -> pa.Array:
         found = model.topics(np.asarray(vectors.flatten(), np.float32).reshape(-1, BINS), codes.to_pylist())
         return pa.array(found.astype(np.int32))
 
+    return nearest("v", F.coalesce("lang", F.lit("")))
+
+
+def fit_topics(rows: DataFrame, topics: int = TOPICS) -> TopicModel | None:
+    """Cluster all rows of a table of vocabularies. Returns None for an empty table."""
+    code = F.coalesce("lang", F.lit("")).alias("l")
+    means = {r.l: np.array(r.m) for r in rows.groupBy(code).agg(F.array(*[F.avg(F.col("v")[i]) for i in range(BINS)]).alias("m")).collect()}
+    if not means:
+        return None
+
     model = TopicModel(means, (np.random.default_rng(1).normal(size=(topics, BINS)) / BINS).astype(np.float32))
     for _ in range(ROUNDS):
         # One row per topic and language. A topic without texts keeps its centre.
-        found = rows.groupBy(nearest("v", "l").alias("topic"), "l").agg(F.count("*").alias("n"), F.array(*[F.avg(F.col("v")[i]) for i in range(BINS)]).alias("m")).collect()
+        found = rows.groupBy(nearest_topic(model).alias("topic"), code).agg(F.count("*").alias("n"), F.array(*[F.avg(F.col("v")[i]) for i in range(BINS)]).alias("m")).collect()
         centres = model.centres.copy()
         for topic in {r.topic for r in found}:
             mine = [r for r in found if r.topic == topic]
@@ -160,10 +173,11 @@ def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     share and is kept. A hash of the key decides, so a rerun samples the same rows, and
     repeated rows share their fate.
     """
-    model = fit_topics(docs, text, language)
+    known = vocabularies(docs, text, source, language)
+    model = fit_topics(known)
+    topic = nearest_topic(model) if model else F.lit(0)
+    facts = cut_lineage(known.groupBy("source", "lang", topic.alias("topic")).agg(F.sum("tokens").alias("tokens")))
     rows = docs.withColumn("_p", profile(F.col(text), F.col(language), model))
-    facts = cut_lineage(rows.select(F.col(source).alias("source"), F.col(language).alias("lang"), "_p.topic", "_p.tokens")
-                        .groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))
     cells = cell_weights(facts, MARGINS, targets, kept).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], F.col("ratio").alias("_ratio"))
     same = F.col(source).eqNullSafe(F.col("_source")) & F.col(language).eqNullSafe(F.col("_lang")) & (F.col("_p.topic") == F.col("_topic"))
     chance = F.least(F.lit(1.0), F.col("_ratio"))
