@@ -490,6 +490,28 @@ def union_area_per_layer(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def box_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per distinct search box: the area that footprints cover, overlaps counted once,
+    and its share of the box (null for a box without area)."""
+    boxes = I.distinct_boxes(spark, base)
+    return covered_areas(boxes, I.footprints(spark, base).select("xmin", "ymin", "xmax", "ymax").distinct())
+
+
+def covered_areas(boxes: DataFrame, rects: DataFrame) -> DataFrame:
+    """Distinct ``boxes`` with ``covered_area`` and ``covered_share`` of the union of ``rects``."""
+    parts = J.rectangle_join(boxes, rects).select(
+        F.struct(*BOX).alias("box"),
+        F.greatest("xmin", "bxmin").alias("xmin"), F.greatest("ymin", "bymin").alias("ymin"),
+        F.least("xmax", "bxmax").alias("xmax"), F.least("ymax", "bymax").alias("ymax"),
+    )
+    covered = U.union_measures(cut_lineage(U.positive_area(parts).distinct()), ("box",)).select("box", "area")
+    size = (F.col("xmax") - F.col("xmin")) * (F.col("ymax") - F.col("ymin"))
+    area = F.coalesce("area", F.lit(0.0))
+    return boxes.withColumn("box", F.struct(*BOX)).join(covered, on="box", how="left").select(
+        *BOX, area.alias("covered_area"), F.when(size > 0, area / size).alias("covered_share")
+    )
+
+
 def approx_union_area_per_layer(spark: SparkSession, base: str) -> DataFrame:
     """Per layer covered area, from outline vertices alone.
 

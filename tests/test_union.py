@@ -149,3 +149,18 @@ def test_join_with_a_rectangle_as_wide_as_numbers_go(spark):
     a = spark.createDataFrame(near, SCHEMA)
     pairs = rectangle_join(a, a.withColumnRenamed("rect_id", "other")).select("rect_id", "other").collect()
     assert sorted(map(tuple, pairs)) == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 2), (3, 3)]
+
+
+def test_covered_area_of_boxes_matches_brute_force(spark):
+    from gridplane.plans.queries import covered_areas
+
+    rnd = random.Random(4)
+    some = lambda n, side: [(x := rnd.randint(0, 20), y := rnd.randint(0, 20), x + rnd.randint(0, side), y + rnd.randint(0, side)) for _ in range(n)]
+    rects, boxes = some(40, 5), [*some(12, 9), (0, 0, 30, 30), (90, 90, 99, 99), (3, 3, 3, 8)]
+    named = spark.createDataFrame([(str(i), *map(float, b)) for i, b in enumerate(boxes)], SCHEMA.replace("rect_id long", "window_id string"))
+    got = {int(r.window_id): r for r in covered_areas(named, _df(spark, rects).drop("rect_id")).collect()}
+    for i, (a, b, c, d) in enumerate(boxes):
+        cells = {(x, y) for x0, y0, x1, y1 in rects for x in range(max(a, x0), min(c, x1)) for y in range(max(b, y0), min(d, y1))}
+        assert got[i].covered_area == pytest.approx(len(cells))
+        size = (c - a) * (d - b)
+        assert got[i].covered_share == (pytest.approx(len(cells) / size) if size else None)
