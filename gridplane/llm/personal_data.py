@@ -30,7 +30,7 @@ KINDS = [*PATTERNS, TERM]
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
 DISCLOSURE = 0.8
-LEAST_TEXTS = 3
+PRIOR_TEXTS = 1
 WORD_GAP = r"[^\p{L}]+"
 LEAST_LETTERS = 4
 GROUP = 256
@@ -108,29 +108,31 @@ def words(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(F.lower(text), WORD_GAP)), lambda w: F.length(w) >= LEAST_LETTERS)
 
 
-def revealing_words(docs: DataFrame, named: DataFrame, text: str, disclosure: float, least_texts: int) -> DataFrame:
+def revealing_words(docs: DataFrame, named: DataFrame, text: str, disclosure: float) -> DataFrame:
     """``text_hash, word`` for every word that reveals an entity named in the same text.
 
-    ``named`` has the distinct texts that name an entity. A pair of word and entity
-    needs ``least_texts`` of them as evidence. Word counts cover all of ``docs``.
+    ``named`` has the distinct texts that name an entity. Word counts cover all of
+    ``docs``. Each estimate counts ``PRIOR_TEXTS`` more texts with the word, in which the
+    entity is as frequent as anywhere, so little evidence rates a word lower.
     """
     entities = named.select("text_hash", "copies", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
-    known = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts")).filter(F.col("texts") >= least_texts)
+    # Entities named in the same texts get the same ratings, so they are rated as one.
+    known = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("text_hash")).alias("entities"))
+    together_in = entities.join(known, "entity").select("text_hash", "copies", "entities", "with_entity").distinct()
     own = F.array_distinct(F.flatten(F.transform("spans", lambda s: words(s["value"]))))
     listed = named.select("text_hash", F.explode(F.array_except(words(F.col("text")), own)).alias("word"))
-    pairs = entities.join(known, "entity").join(listed, "text_hash")
-    together = pairs.groupBy("entity", "word").agg(
-        F.sum("copies").alias("both"), F.count("*").alias("texts"), F.first("with_entity").alias("with_entity")
-    ).filter(F.col("texts") >= least_texts)
+    pairs = together_in.join(listed, "text_hash")
+    together = pairs.groupBy("entities", "word").agg(F.sum("copies").alias("both"), F.first("with_entity").alias("with_entity"))
     counts = docs.select(F.explode(F.transform(words(F.col(text)), lambda w: F.xxhash64(w))).alias("word_hash")).groupBy("word_hash").agg(F.count("*").alias("with_word"))
     total = docs.agg(F.count("*").alias("total"))
     rated = together.withColumn("word_hash", F.xxhash64("word")).join(counts, "word_hash").crossJoin(F.broadcast(total))
-    gain = F.log(F.col("both") * F.col("total") / (F.col("with_entity") * F.col("with_word")))
-    revealing = rated.filter(gain >= disclosure * F.log(F.col("total") / F.col("with_entity"))).filter(F.col("with_entity") < F.col("total"))
-    return pairs.join(revealing.select("entity", "word"), ["entity", "word"]).select("text_hash", "word").distinct()
+    share = F.col("with_entity") / F.col("total")
+    gain = F.log((F.col("both") + PRIOR_TEXTS * share) / (F.col("with_word") + PRIOR_TEXTS) / share)
+    revealing = rated.filter(gain >= -disclosure * F.log(share)).filter(F.col("with_entity") < F.col("total"))
+    return pairs.join(revealing.select("entities", "word"), ["entities", "word"]).select("text_hash", "word").distinct()
 
 
-def sensitive_spans(docs: DataFrame, keep: list[str], text: str = "text", disclosure: float = DISCLOSURE, least_texts: int = LEAST_TEXTS) -> DataFrame:
+def sensitive_spans(docs: DataFrame, keep: list[str], text: str = "text", disclosure: float = DISCLOSURE) -> DataFrame:
     """The columns ``keep`` of every row, and ``spans``: its personal data and revealing words.
 
     Null and empty texts have no spans. Rows with equal texts get equal spans. Only
@@ -145,9 +147,10 @@ def sensitive_spans(docs: DataFrame, keep: list[str], text: str = "text", disclo
     texts = rows.filter(F.col("_text").isNotNull()).groupBy(F.col("_hash").alias("text_hash")).agg(
         F.first("_text").alias("text"), F.first("_spans").alias("spans"), F.count("*").alias("copies")
     )
-    found = revealing_words(docs, texts, text, disclosure, least_texts).groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words"))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
-    added = found.join(texts, "text_hash").select(F.col("text_hash").alias("_hash"), matches(F.col("text"), pattern, KINDS.index(TERM)).alias("_added"))
+    found = revealing_words(docs, texts, text, disclosure)
+    # Looking up each word of a text keeps the time linear in long texts with many such words.
+    placed = texts.select("text_hash", F.explode(matches(F.col("text"), F.lit(r"\p{L}+"), KINDS.index(TERM))).alias("span"))
+    added = placed.withColumn("word", F.lower("span.value")).join(found, ["text_hash", "word"]).groupBy(F.col("text_hash").alias("_hash")).agg(F.collect_list("span").alias("_added"))
     added = added.withColumnRenamed("_hash", "_named")
     joined = rows.join(added, (F.col("_hash") == F.col("_named")) & F.col("_text").isNotNull(), "left")
     return joined.select(*keep, F.array_sort(F.concat("_spans", F.coalesce("_added", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
