@@ -32,7 +32,6 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 DISCLOSURE = 0.8
 PRIOR_TEXTS = 1
 WORD_GAP = r"[^\p{L}]+"
-LEAST_LETTERS = 4
 GROUP = 256
 SPAN = "struct<start:int,rank:int,end:int,value:string>"
 
@@ -104,8 +103,12 @@ def personal_data(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """The distinct words of a text in small letters, without very short ones."""
-    return F.filter(F.array_distinct(F.split(F.lower(text), WORD_GAP)), lambda w: F.length(w) >= LEAST_LETTERS)
+    """The distinct words of a text in small letters, without those inside its entities.
+
+    Of all entities, only e-mail addresses hold letters.
+    """
+    rest = F.when(text.contains("@"), F.regexp_replace(text, F.lit(PATTERNS["email"]), F.lit(" "))).otherwise(text)
+    return F.array_distinct(F.transform(F.array_distinct(F.filter(F.split(rest, WORD_GAP), lambda w: w != "")), F.lower))
 
 
 def revealing_words(docs: DataFrame, named: DataFrame, text: str, disclosure: float) -> DataFrame:
@@ -119,8 +122,7 @@ def revealing_words(docs: DataFrame, named: DataFrame, text: str, disclosure: fl
     # Entities named in the same texts get the same ratings, so they are rated as one.
     known = entities.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("text_hash")).alias("entities"))
     together_in = entities.join(known, "entity").select("text_hash", "copies", "entities", "with_entity").distinct()
-    own = F.array_distinct(F.flatten(F.transform("spans", lambda s: words(s["value"]))))
-    listed = named.select("text_hash", F.explode(F.array_except(words(F.col("text")), own)).alias("word"))
+    listed = named.select("text_hash", F.explode(words(F.col("text"))).alias("word"))
     pairs = together_in.join(listed, "text_hash")
     together = pairs.groupBy("entities", "word").agg(F.sum("copies").alias("both"), F.first("with_entity").alias("with_entity"))
     counts = docs.select(F.explode(F.transform(words(F.col(text)), lambda w: F.xxhash64(w))).alias("word_hash")).groupBy("word_hash").agg(F.count("*").alias("with_word"))
@@ -147,10 +149,11 @@ def sensitive_spans(docs: DataFrame, keep: list[str], text: str = "text", disclo
     texts = rows.filter(F.col("_text").isNotNull()).groupBy(F.col("_hash").alias("text_hash")).agg(
         F.first("_text").alias("text"), F.first("_spans").alias("spans"), F.count("*").alias("copies")
     )
-    found = revealing_words(docs, texts, text, disclosure)
-    # Looking up each word of a text keeps the time linear in long texts with many such words.
-    placed = texts.select("text_hash", F.explode(matches(F.col("text"), F.lit(r"\p{L}+"), KINDS.index(TERM))).alias("span"))
-    added = placed.withColumn("word", F.lower("span.value")).join(found, ["text_hash", "word"]).groupBy(F.col("text_hash").alias("_hash")).agg(F.collect_list("span").alias("_added"))
+    found = revealing_words(docs, texts, text, disclosure).groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words"))
+    # E-mail addresses match whole and are left out, so nothing inside them is marked again.
+    pattern = F.concat(F.lit(PATTERNS["email"] + r"|(?iu:(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L}))"))
+    terms = F.filter(matches(F.col("text"), pattern, KINDS.index(TERM)), lambda s: ~s["value"].contains("@"))
+    added = found.join(texts, "text_hash").select(F.col("text_hash").alias("_hash"), terms.alias("_added"))
     added = added.withColumnRenamed("_hash", "_named")
     joined = rows.join(added, (F.col("_hash") == F.col("_named")) & F.col("_text").isNotNull(), "left")
     return joined.select(*keep, F.array_sort(F.concat("_spans", F.coalesce("_added", F.array().cast(f"array<{SPAN}>")))).alias("spans"))

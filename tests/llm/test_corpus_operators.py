@@ -87,6 +87,14 @@ def test_words_that_reveal_an_entity_named_once(spark):
     assert spans[0] == ["quixotic", "bob@mail.example.com"] and not any(spans[i] for i in range(1, 200))
 
 
+def test_names_beside_an_address_that_holds_them(spark):
+    # Made up for the test.
+    rows = [(0, f"Anna Smith {sentence(0, 12)} anna.smith@mail.example.com Kim")] + [(i, sentence(i, 12)) for i in range(1, 200)]
+    found = personal_data.sensitive_spans(spark.createDataFrame(rows, "doc_id long, text string"), ["doc_id"])
+    spans = {r.doc_id: [s.value for s in r.spans] for r in found.collect()}
+    assert spans[0] == ["Anna", "Smith", "anna.smith@mail.example.com", "Kim"]
+
+
 def test_repeated_lines(spark):
     rows = spark.createDataFrame([(1, "a\nb\nc\nd\ne"), (2, "x\n b\n\nc\nd\ne\ny"), (3, "b\nc"), (4, None), (5, "")], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(rows).collect()}
