@@ -101,6 +101,15 @@ def test_repeated_lines(spark):
     assert got == {1: ("a\nb\nc\nd\ne", 0), 2: ("x\n\ny", 4), 3: ("b\nc", 0), 4: (None, 0), 5: ("", 0)}
 
 
+def test_repeated_passages_within_a_line_and_short_copies(spark):
+    passage = " ".join(sentence(i, 12).capitalize() + "." for i in range(4))
+    own = [sentence(i, 12).capitalize() + "." for i in (10, 11)]
+    short = sentence(12, 60)
+    rows = spark.createDataFrame([(1, passage), (2, f"{own[0]} {passage} {own[1]}\nend"), (3, short), (4, short), (5, f"{own[0]}\n{short}")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(rows).collect()}
+    assert got == {1: (passage, 0), 2: (f"{own[0]} {own[1]}\nend", 1), 3: (short, 0), 4: ("", 1), 5: (f"{own[0]}\n{short}", 0)}
+
+
 def test_shards_are_even_and_move_little(docs):
     size = [random.Random(i).randint(1, 1000) for i in range(sharding.SLOTS)]
     first = sharding.first_map(8)
