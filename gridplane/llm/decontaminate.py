@@ -5,7 +5,9 @@ word run of the item can't pass the final test, so it gets no fingerprint. The o
 are looked up in a multi-index: fingerprints are cut into more blocks than bits may
 differ, so any two within that radius agree on a whole block, and no neighbour is
 missed. Candidates are then verified by the exact weighted Jaccard similarity of
-their word runs. Texts are read once, whole, and without a shuffle.
+their word runs. A text shorter than an item is compared with it whole. There, the
+weight of the runs in common alone rules out nearly all items that aren't similar.
+Texts are read once, whole, and without a shuffle.
 """
 
 from __future__ import annotations
@@ -62,6 +64,8 @@ class Items:
         holders = np.bincount(np.unique(np.column_stack([where, owner]), axis=0)[:, 0], minlength=len(self.distinct))
         self.weight = np.log1p(len(self.ids) / holders) if len(holders) else np.zeros(0)
         self.most = np.log1p(len(self.ids))
+        self.known_weight = self.weight[where][order]
+        self.total = np.bincount(owner, self.weight[where], minlength=len(self.ids))
         self.prints = np.array([fingerprints(hashes, first[i: i + 1], n)[0] if n else 0 for i, n in enumerate(self.size)], np.uint64)
         edges = np.linspace(0, 64, radius + 2).astype(int)
         self.index = []
@@ -120,7 +124,10 @@ class Items:
         item, place = self.at[hit], place[which]
         text = np.searchsorted(first, place, side="right") - 1
         size = self.size[item]
-        fits = (size <= first[text + 1] - first[text]) & (place + run <= first[text + 1])
+        inside = place + run <= first[text + 1]
+        fits = (size <= first[text + 1] - first[text]) & inside
+        for t, i in zip(*self.larger(text[inside & ~fits], item[inside & ~fits], self.known_weight[hit][inside & ~fits])):
+            self.rate(rolled, first, run, first[t], first[t + 1] - first[t], i, found)
         start = np.clip(place - self.offset[hit], first[text], np.maximum(first[text + 1] - size, first[text]))
         window = np.unique(np.column_stack([start, size])[fits], axis=0)
         if not len(window):
@@ -130,12 +137,26 @@ class Items:
             mine = window[:, 1] == size
             prints[mine] = fingerprints(hashes, window[mine, 0], int(size))
         for w, i in zip(*self.near(prints, window[:, 1])):
-            start, size = window[w]
-            similarity = self.alike(rolled[start: start + max(1, size - run + 1)], i)
-            text = int(np.searchsorted(first, start, side="right")) - 1
-            span = (similarity, int(start - first[text]), int(start - first[text] + size))
-            if similarity >= self.similarity and (i not in found[text] or (-similarity, span[1]) < (-found[text][i][0], found[text][i][1])):
-                found[text][i] = span
+            self.rate(rolled, first, run, *window[w], i, found)
+
+    def larger(self, text: np.ndarray, item: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (text, item) that may be similar, of texts shorter than the item.
+
+        Each entry is a run in common. Similar ones share at least ``similarity`` of the
+        item's weight, since their union weighs no less than the item.
+        """
+        pairs, which = np.unique(text * len(self.ids) + item, return_inverse=True)
+        text, item = pairs // max(1, len(self.ids)), pairs % max(1, len(self.ids))
+        enough = np.bincount(which, weight, minlength=len(pairs)) >= self.similarity * self.total[item] - 1e-9
+        return text[enough], item[enough]
+
+    def rate(self, rolled: np.ndarray, first: np.ndarray, run: int, start: int, size: int, item: int, found: list[dict[int, tuple]]) -> None:
+        """Note the window of ``size`` words from ``start`` if it is the most similar to the item so far."""
+        similarity = self.alike(rolled[start: start + max(1, size - run + 1)], item)
+        text = int(np.searchsorted(first, start, side="right")) - 1
+        span = (similarity, int(start - first[text]), int(start - first[text] + size))
+        if similarity >= self.similarity and (item not in found[text] or (-similarity, span[1]) < (-found[text][item][0], found[text][item][1])):
+            found[text][item] = span
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,15 @@ def test_quotations(spark, docs):
     assert not any(v for k, v in got.items() if k not in (6, 7, 8))
 
 
+def test_quotation_of_all_but_the_last_word_of_an_item(spark):
+    item = sentence(21, 40)
+    items = spark.createDataFrame([(1, item), (2, sentence(22, 40))], "item_id long, text string")
+    texts = [item.rsplit(" ", 1)[0], " ".join(item.split()[:20]), sentence(23, 39)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(q.item_id, q.first_word, q.last_word, round(q.similarity, 2)) for q in r.quotes] for r in decontaminate.quotations(rows, items).collect()}
+    assert got == {0: [(1, 0, 39, 0.97)], 1: [], 2: []}
+
+
 def test_personal_data(spark):
     # Made up for the test: reserved domains and a well-known invalid-for-use card number.
     text = "é ann@mail.example.com, 10.0.0.300 10.0.0.3, 4111 1111 1111 1111, +1 (555) 010-9999, 4111 1111 1111 1112"
