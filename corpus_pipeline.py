@@ -38,8 +38,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that small sources, languages and topics gain weight."""
-    return mixing.mixed(docs).filter("mix.sampled").select(*docs.columns)
+    """Sample documents so that small sources, languages and topics gain weight.
+
+    A document that should count more than once is repeated.
+    """
+    copies = mixing.copies(F.col("mix"), F.col("doc_id"))
+    return mixing.mixed(docs).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

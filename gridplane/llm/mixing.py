@@ -165,6 +165,11 @@ def cell_weights(rows: DataFrame, margins: list[str], targets: dict[str, dict] |
     return rows.sparkSession.createDataFrame(data, f"{kinds}, ratio double")
 
 
+def draw(key: Column) -> Column:
+    """A number from 0 up to 1 that depends on the key only."""
+    return F.pmod(F.xxhash64(F.lit("mix"), key), F.lit(1 << 40)) / float(1 << 40)
+
+
 def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", language: str = "lang",
           targets: dict[str, dict] | None = None, kept: float = KEPT_TOKENS) -> DataFrame:
     """``docs`` with ``mix``: a struct of tokens, topic, probability, sampled and weight.
@@ -181,13 +186,18 @@ def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     cells = cell_weights(facts, MARGINS, targets, kept).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], F.col("ratio").alias("_ratio"))
     same = F.col(source).eqNullSafe(F.col("_source")) & F.col(language).eqNullSafe(F.col("_lang")) & (F.col("_p.topic") == F.col("_topic"))
     chance = F.least(F.lit(1.0), F.col("_ratio"))
-    draw = F.pmod(F.xxhash64(F.lit("mix"), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
     # At most MOST_CELLS short rows, so safe to send to every task.
     return rows.join(F.broadcast(cells), same).select(*[docs[c] for c in docs.columns], F.struct(
-        "_p.tokens", "_p.topic", chance.alias("probability"), (draw < chance).alias("sampled"), F.greatest(F.lit(1.0), F.col("_ratio")).alias("weight")
+        "_p.tokens", "_p.topic", chance.alias("probability"), (draw(F.col(key)) < chance).alias("sampled"), F.greatest(F.lit(1.0), F.col("_ratio")).alias("weight")
     ).alias("mix"))
 
 
+def copies(mix: Column, key: Column) -> Column:
+    """How often a row counts in the mix: its weight, rounded up or down by a hash of the key."""
+    whole = F.floor(mix["weight"])
+    return F.when(mix["sampled"], whole + (draw(key) < mix["weight"] - whole).cast("long")).otherwise(F.lit(0)).cast("int")
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents a balanced mixture keeps, with their probability and weight."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

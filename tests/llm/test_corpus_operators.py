@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridplane.llm import (
     decontaminate, edit_fingerprint, language, line_dedup, mixing, near_duplicates, personal_data, quality, sharding, toxicity,
 )
@@ -145,6 +146,14 @@ def test_raking_meets_its_targets():
     assert np.allclose(np.bincount(rows, out), [0.5, 0.5]) and np.allclose(np.bincount(columns, out), [0.3, 0.7])
 
 
+def test_mix_repeats_documents_of_a_small_source(spark):
+    rows = [(i, sentence(i, 30), "en", "small" if i < 20 else "large") for i in range(900)]
+    mix = corpus_pipeline.balanced_mix(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), "")
+    size = {r.source: r["count"] for r in mix.groupBy("source").count().collect()}
+    target = 20 ** 0.7 / (20 ** 0.7 + 880 ** 0.7)
+    assert abs(size["small"] / sum(size.values()) - target) < 0.2 * target
+
+
 def test_mix_and_language_keep_odd_rows(docs):
     assert mixing.mixed(docs).count() == 11
     guess = {r.doc_id: r.p for r in docs.select("doc_id", language.predict(F.col("text"), language.fit(docs)).alias("p")).collect()}
