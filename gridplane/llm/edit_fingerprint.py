@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridplane.llm import texts
-from gridplane.session import ship_package
+from gridplane.session import cut_lineage, ship_package
 
 PLACES = 256
 BANDS = 24
 BAND_PLACES = 8
 LIKENESS = 0.7
 CHUNK_CHARACTERS = 4_000_000
+BLOCK = 500
 RANGE_ROWS = 5000
 MOST_RANGES = 4096
 
@@ -130,9 +131,10 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     """``key, like, likeness``: rows whose fingerprint is alike to that of a lower key.
 
     Rows with equal fingerprints are first reduced to their least key, to which the
-    others point with likeness 1. In each band, the least key of a bucket stands for
-    it, so a bucket of any size gives one pair per row. Null keys and empty texts
-    have no partner.
+    others point with likeness 1. In each band, every row of a bucket is first compared
+    with the least key, so a large group of copies gives one pair per row. Rows without a
+    partner after that are compared with all lower keys of their buckets, in blocks of
+    about ``BLOCK`` rows. Null keys and empty texts have no partner.
     """
     ship_package(docs.sparkSession)
     prints = docs.filter(F.col(key).isNotNull()).select(F.col(key).alias("k"), fingerprint(F.col(text)).alias("f")).filter(F.col("f") != "")
@@ -148,8 +150,17 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         return pa.array(likeness(np.array(a.to_pylist(), object), np.array(b.to_pylist(), object)))
 
-    near = pairs.select(F.col("k").alias(key), "like", compare("f", "g").alias("likeness")).filter(F.col("likeness") >= least)
-    return copies.unionByName(near)
+    def alike(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.col("k").alias(key), "like", compare("f", "g").alias("likeness")).filter(F.col("likeness") >= least)
+
+    near = cut_lineage(alike(pairs))
+    # The least two keys of a bucket have no lower key that they haven't met.
+    large = rows.groupBy("band").agg(F.count("*").alias("n"), F.min("k").alias("met")).filter("n > 2").select("band", "met", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    members = rows.join(large, "band")
+    lower = members.filter(F.col("k") > F.col("met")).select("band", F.pmod(F.xxhash64("k"), F.col("blocks")).alias("block"), F.col("k").alias("like"), F.col("f").alias("g"))
+    alone = members.join(near.select(F.col(key).alias("k")).distinct(), "k", "left_anti").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    others = alone.join(lower, ["band", "block"]).filter(F.col("k") > F.col("like"))
+    return copies.unionByName(near).unionByName(alike(others).distinct())
 
 
 def with_next(docs: DataFrame, key: str, text: str, range_rows: int = RANGE_ROWS) -> DataFrame:

@@ -138,6 +138,18 @@ def test_fingerprints_follow_edits():
     assert near[0] == near[5] == 1 and near[1] > 0.4 and near[2] > near[3] and near[3] < 0.2 and near[4] == 0
 
 
+def test_similar_texts_meet_in_buckets_of_unrelated_ones(spark, monkeypatch):
+    # With one place a band, nearly every bucket has unrelated texts of lower keys.
+    monkeypatch.setattr(edit_fingerprint, "BAND_PLACES", 1)
+    monkeypatch.setattr(edit_fingerprint, "BLOCK", 7)
+    texts = [sentence(i, 60) for i in range(60)]
+    texts += [t + " end" for t in texts[30:]]
+    prints = edit_fingerprint.fingerprints(texts)
+    wanted = {i for i in range(90) if (edit_fingerprint.likeness([prints[i]] * i, prints[:i]) >= 0.7).any()}
+    found = edit_fingerprint.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(wanted) >= 25 and {r.doc_id for r in found} == wanted
+
+
 def test_raking_meets_its_targets():
     import numpy as np
 
