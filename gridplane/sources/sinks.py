@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 
-def write_lines(df: DataFrame, line: Column, path: str, order_by: list[Column], mode: str = "error", one_file: bool = True) -> None:
+def write_lines(df: DataFrame, line: Column, path: str, order_by: list[Column], mode: str = "error", one_file: bool = False) -> None:
     """Write one text line per row, headerless and in order.
 
-    ``one_file`` sorts and writes in one task, for results that a person or a small
-    tool reads. Without it the sort is distributed and part files follow the order.
+    The sort is distributed, and part files follow the order. ``one_file`` sorts and
+    writes in one task instead, for results that a person or a small tool reads.
     """
     keys = [f"_k{i}" for i in range(len(order_by))]
     rows = df.select(line.alias("value"), *[c.alias(k) for c, k in zip(order_by, keys)])

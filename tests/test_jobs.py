@@ -99,3 +99,17 @@ def test_union_job_writes_vertices_and_polygons(spark, tmp_path):
         "POLYGON ((0.0 -1.0, 3.0 -1.0, 3.0 2.0, 1.0 2.0, 1.0 1.0, 0.0 1.0, 0.0 -1.0), "
         "(1.0 0.0, 1.0 1.0, 2.0 1.0, 2.0 0.0, 1.0 0.0))"
     ]
+
+
+def test_long_results_are_written_in_ordered_parts(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from gridplane.sources.sinks import write_lines
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_lines(spark.range(5000), F.col("id").cast("string"), str(tmp_path / "out"), [F.col("id")])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(glob.glob(str(tmp_path / "out" / "part-*")))
+    assert len(parts) > 1 and [int(x) for p in parts for x in open(p)] == list(range(5000))
