@@ -68,3 +68,14 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     sc._gridplane_shipped = True
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of this run and read it back.
+
+    Like a checkpoint this cuts the lineage and survives lost executors. Rows are
+    computed once, columns are pruned on reading, and Spark knows the table's size.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
