@@ -19,6 +19,7 @@ SLICE_BYTES = 1 << 19
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+EXACT = np.arange(256, dtype=np.uint8)
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.ones(1, np.uint64)
@@ -81,8 +82,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE)
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word, equal for words that differ only in the case of A-Z."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = LOWER) -> np.ndarray:
+    """A 64-bit hash of every word, equal for words that differ only in the case of A-Z.
+
+    ``letters`` maps the byte values before hashing; ``EXACT`` keeps them all apart.
+    """
     out = np.empty(len(starts), np.uint64)
     total = np.cumsum(ends - starts)
     low = 0
@@ -93,7 +97,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         first = np.cumsum(size) - size
         place = np.arange(int(size.sum())) - np.repeat(first, size)
         at = place + np.repeat(starts[low:high], size)
-        values = BYTE_VALUES[LOWER[data[at]]] * powers(int(size.max()))[place]
+        values = BYTE_VALUES[letters[data[at]]] * powers(int(size.max()))[place]
         out[low:high] = np.add.reduceat(values, first)
         low = high
     return mix(out)
