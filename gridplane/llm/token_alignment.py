@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -44,7 +45,11 @@ COPIES = 16
 """Scores are copied this often where they are joined, to split pairs that most blocks hold."""
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+"""How byte-level tokenizers split a text before they merge bytes."""
+
 _CUT = re.compile(r"(?<=\w) (?=\w)")
+_LONG_GAP = re.compile(r"\s{500}")
 _ENCODED = """row {row}, block long, place int, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string,
 a int, b int, plane int, docs binary"""
 
@@ -67,22 +72,29 @@ class TokenizerPair:
 
     def __init__(self, byte_level: str, pieces: bytes):
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         # Byte-level tokens write printable Latin-1 bytes as themselves and the others from U+0100 on.
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [v for v in range(256) if v not in shown]
         value = {chr(v): v for v in shown} | {chr(256 + i): v for i, v in enumerate(hidden)}
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.a_bytes = [bytes(value.get(c, 32) for c in name) for name in names]
+        # Ids follow the order of the merges, so they serve as ranks.
+        ranks = {bytes(map(value.__getitem__, name)): i for name, i in json.loads(byte_level)["model"]["vocab"].items()}
+        self.a = tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.slow_a = Tokenizer.from_str(byte_level)
+        self.slow_a.encode_special_tokens = True
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        names = {i: token for token, i in ranks.items()}
+        self.a_bytes = [names.get(i, b"") for i in range(max(names) + 1)]
         piece = self.b.id_to_piece
         self.b_bytes = [bytes([int(piece(i)[3:5], 16)]) if self.b.is_byte(i) else piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
 
+    def encode_a(self, text: str) -> list[int]:
+        """Token ids by A. tiktoken is the faster library, but long runs of white space overflow its stack."""
+        return self.slow_a.encode(text, add_special_tokens=False).ids if _LONG_GAP.search(text) else self.a.encode_ordinary(text)
+
     def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
         """Token ids of a space and each text, by A and by B.
 
@@ -90,7 +102,7 @@ class TokenizerPair:
         """
         cut = [parts(t) if t else [] for t in texts]
         flat = [p for t in cut for p in t]
-        a = iter([e.ids for e in self.a.encode_batch([" " + p for p in flat], add_special_tokens=False)])
+        a = iter([self.encode_a(" " + p) for p in flat])
         b = iter(self.b.encode(flat, num_threads=1) if flat else [])
         ids_a, ids_b = [], []
         for text, pieces in zip(texts, cut):
@@ -272,7 +284,7 @@ def aligned(table: DataFrame) -> DataFrame:
     """
     scores = stored(pair_scores(table), "pair_scores").select("a", "b", "n_links", F.col("best").cast("int").alias("best"))
     copies = scores.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
-    found = _bitmaps_of(table).withColumn("_copy", F.pmod(F.xxhash64("block"), F.lit(COPIES)).cast("int")).join(copies, ["a", "b", "_copy"])
+    found = _bitmaps_of(table).withColumn("_copy", F.pmod(F.xxhash64("block"), F.lit(COPIES)).cast("int")).join(copies.hint("merge"), ["a", "b", "_copy"])
     found = found.select("block", "docs", "weight", "n_links", "best").groupBy("block").applyInArrow(_returned, "block long, place int, n_best long, count_sum long")
     docs = table.filter(F.col("a").isNull()).select("row", "block", "place", *COUNTS, "groups_sha256")
     return docs.join(found, ["block", "place"], "left").select(

@@ -26,7 +26,7 @@ def plain(pair: T.TokenizerPair, text: str | None):
     """Groups as written and all links of one text, from the tokens at every byte."""
     if not text:
         return "", [], 0, 0
-    a, b = pair.a.encode(" " + text, add_special_tokens=False).ids, pair.b.encode(text)
+    a, b = pair.slow_a.encode(" " + text, add_special_tokens=False).ids, pair.b.encode(text)
     if b"".join(pair.a_bytes[i] for i in a) != (" " + text).encode() or b"".join(pair.b_bytes[i] for i in b) != (" " + text).encode():
         return "", [], 0, 0
     at_a = [k for k, i in enumerate(a) for _ in pair.a_bytes[i]]
@@ -72,7 +72,7 @@ def test_parts_leave_tokens_as_they_are(models):
     pair = T.tokenizer_pair(*models)
     text = " ".join(random.Random(1).choices(["rain", "l'été", "  two", "3.5", "\n", "(x)", "über"], k=60_000))
     assert len(T.parts(text)) > 3 and " ".join(T.parts(text)) == text
-    assert pair.encode([text]) == ([pair.a.encode(" " + text, add_special_tokens=False).ids], [pair.b.encode(text)])
+    assert pair.encode([text]) == ([pair.slow_a.encode(" " + text, add_special_tokens=False).ids], [pair.b.encode(text)])
 
 
 def test_bitmaps_round_trip():
