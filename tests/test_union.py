@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridplane.operators import union as U
 
@@ -164,3 +165,31 @@ def test_covered_area_of_boxes_matches_brute_force(spark):
         assert got[i].covered_area == pytest.approx(len(cells))
         size = (c - a) * (d - b)
         assert got[i].covered_share == (pytest.approx(len(cells) / size) if size else None)
+
+
+def _frames(rnd, n):
+    """Random overlapping rectangles, with gaps that become holes and corners that touch."""
+    return [(x := rnd.randint(0, 40), y := rnd.randint(0, 40), x + rnd.randint(1, 9), y + rnd.randint(1, 9)) for _ in range(n)]
+
+
+def test_rings_by_pointer_doubling_equal_stitched_rings(spark, monkeypatch):
+    from gridplane.operators import rings
+
+    df = _df(spark, _frames(random.Random(12), 130) + [(100 + i, i, 102 + i, i + 2) for i in range(40)])
+    flags = U.quadrant_flags(df.join(U.union_components(df), "rect_id"), ("polygon_id",)).cache()
+    stitched = {r.polygon_id: r.rings for r in rings.polygon_rings(flags, ("polygon_id",)).collect()}
+    assert any(len(r) > 2 for r in stitched.values())
+    monkeypatch.setattr(rings, "LARGE", 6)
+    assert {r.polygon_id: r.rings for r in rings.polygon_rings(flags, ("polygon_id",)).collect()} == stitched
+    corners = rings.ring_corners(flags, ("polygon_id",)).collect()
+    assert len(corners) == sum(len(ring) - 1 for r in stitched.values() for ring in r)
+
+
+def test_the_shell_comes_first_far_from_the_origin(spark):
+    from gridplane.operators.rings import polygon_rings
+
+    x, y = 100_000_000.3, -300_000_000.7
+    frame = [(0, 0, 3, 1), (0, 2, 3, 3), (0, 0, 1, 3), (2, 0, 3, 3)]
+    df = _df(spark, [(x + a, y + b, x + c, y + d) for a, b, c, d in frame]).withColumn("polygon_id", F.lit(1))
+    shell, hole = polygon_rings(U.quadrant_flags(df, ("polygon_id",)), ("polygon_id",)).first().rings
+    assert shell[0] == (x, y) and hole[0] == (x + 1, y + 1) and len(shell) == len(hole) == 5
