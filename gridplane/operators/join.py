@@ -8,10 +8,11 @@ left or anti joins so windows without matches are kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridplane.operators import grid
+from gridplane.session import stored
 
 MODES = ("point", "rectangle")
 
@@ -81,9 +82,38 @@ def match_counts(
     )
 
 
-def unmatched_windows(windows: DataFrame, pairs: DataFrame, window_key: list[str]) -> DataFrame:
-    """Windows with no matching object."""
-    return windows.join(pairs.select(*window_key), on=window_key, how="left_anti")
+def _occupied(objects: DataFrame, spec: grid.GridSpec, x: str, y: str) -> DataFrame:
+    """Cells on every level of the grid that hold an object's position, each once."""
+    cells = objects.select(*[grid.cell_of(F.col(c), F.lit(spec.base)).alias(t) for c, t in ((x, grid.CX), (y, grid.CY))]).distinct()
+    level = F.explode(F.array(*[F.lit(v) for v in spec.levels])).alias(grid.LEVEL)
+    return cells.select(level, grid.CX, grid.CY).select(grid.LEVEL, *[_coarser(F.col(c)).alias(c) for c in (grid.CX, grid.CY)]).distinct()
+
+
+def _coarser(cell: Column) -> Column:
+    """The cell on level ``LEVEL`` that holds a cell of level 0."""
+    return F.floor(cell / F.pow(F.lit(float(grid.BRANCH)), F.col(grid.LEVEL)))
+
+
+def unmatched_windows(windows: DataFrame, objects: DataFrame, window_key: list[str], mode: str) -> DataFrame:
+    """Windows that match no object, for points or rectangles (see ``join_pairs``).
+
+    A pyramid of occupied cells settles most windows without any pair: an object whose
+    position, or lower-left corner, lies in a cell between the window's outer cells is
+    inside the window. Only the other windows are joined with the objects.
+    """
+    x, y = ("x", "y") if check_mode(mode) == "point" else ("xmin", "ymin")
+    spec = grid.plan_grid((windows, grid.BOUNDS))
+    leveled = windows.select(*window_key, *grid.BOUNDS, grid.own_level(spec.base, *[F.col(c) for c in grid.BOUNDS]).alias(grid.LEVEL))
+
+    def between(low: str, high: str) -> Column:
+        # Cell numbers never fall as coordinates rise, so these cells are inside despite rounding.
+        first, last = (_coarser(grid.cell_of(F.col(c), F.lit(spec.base))) for c in (low, high))
+        return F.when(last - first > 1, F.sequence(first + 1, last - 1))
+
+    inner = leveled.withColumn(grid.CX, F.explode(between("xmin", "xmax"))).withColumn(grid.CY, F.explode(between("ymin", "ymax")))
+    settled = inner.join(_occupied(objects, spec, x, y), [grid.LEVEL, grid.CX, grid.CY], "left_semi").select(*window_key).distinct()
+    rest = stored(windows.join(settled, window_key, "left_anti"), "open_windows")
+    return rest.join(join_pairs(rest, objects, mode).select(*window_key), window_key, "left_anti")
 
 
 def match_line(window_id_col: str = "window_id", ids_col: str = "object_ids"):

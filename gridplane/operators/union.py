@@ -1,11 +1,9 @@
 """Dissolving rectangles: outline vertices, connected pieces, area and perimeter.
 
 No polygon clipping is needed. The outline of a union of axis-aligned
-rectangles only turns where a vertical rectangle edge meets a horizontal one,
-so the candidates are the crossings of edges of intersecting rectangles
-(a grid self-join). Each candidate is then joined to the rectangles holding
-it, which tells which of its four quadrants are covered; a candidate with an
-uncovered quadrant is an outline vertex.
+rectangles only turns where a vertical rectangle edge meets a horizontal one.
+``sweep.outline`` finds those crossings tile by tile, with the quadrants around each that
+are covered; a crossing with an uncovered quadrant is an outline vertex.
 
 Those quadrant flags also give exact area and perimeter with plain sums:
 with ``c = ne - nw - se + sw`` the indicator of the union is
@@ -25,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridplane.operators import grid
-from gridplane.session import cut_lineage
+from gridplane.operators import grid, sweep
+from gridplane.session import cut_lineage, stored
 
 B_BOUNDS = {"xmin": "bxmin", "ymin": "bymin", "xmax": "bxmax", "ymax": "bymax"}
 MAX_ROUNDS = 200
@@ -36,22 +34,6 @@ def positive_area(rects: DataFrame) -> DataFrame:
     return rects.filter((F.col("xmin") < F.col("xmax")) & (F.col("ymin") < F.col("ymax")))
 
 
-def _edge_crossings(rects: DataFrame, keys: list[str], spec: grid.GridSpec) -> DataFrame:
-    """Distinct points where a vertical edge of one rectangle meets a horizontal
-    edge of another (or of itself, which gives the corners)."""
-    geo = rects.select(*keys, "xmin", "ymin", "xmax", "ymax").distinct()
-    pairs = grid.rect_rect_pairs(geo, geo.withColumnsRenamed(B_BOUNDS), keys=tuple(keys), spec=spec)
-    xs = F.array(F.col("xmin"), F.col("xmax"))
-    ys = F.array(F.col("bymin"), F.col("bymax"))
-    pts = pairs.select(
-        *keys, "ymin", "ymax", "bxmin", "bxmax", F.explode(xs).alias("x"), ys.alias("ys")
-    ).select(*keys, "x", "ymin", "ymax", "bxmin", "bxmax", F.explode("ys").alias("y"))
-    hit = F.col("x").between(F.col("bxmin"), F.col("bxmax")) & F.col("y").between(
-        F.col("ymin"), F.col("ymax")
-    )
-    return pts.filter(hit).select(*keys, "x", "y").distinct()
-
-
 def quadrant_flags(rects: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Outline vertices of the union (per group) with their quadrant coverage.
 
@@ -59,20 +41,7 @@ def quadrant_flags(rects: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     zero width or height are ignored. Output: ``keys..., x, y, ne, nw, se, sw``
     for every edge crossing with at least one uncovered quadrant.
     """
-    keys = list(keys)
-    rects = positive_area(rects).select(*keys, "xmin", "ymin", "xmax", "ymax").distinct()
-    spec = grid.plan_grid((rects, grid.BOUNDS))
-    cand = _edge_crossings(rects, keys, spec)
-    hits = grid.point_rect_pairs(cand, rects, keys=tuple(keys), spec=spec)
-    x, y = F.col("x"), F.col("y")
-    flags = hits.groupBy(*keys, "x", "y").agg(
-        F.bool_or((x < F.col("xmax")) & (y < F.col("ymax"))).alias("ne"),
-        F.bool_or((x > F.col("xmin")) & (y < F.col("ymax"))).alias("nw"),
-        F.bool_or((x < F.col("xmax")) & (y > F.col("ymin"))).alias("se"),
-        F.bool_or((x > F.col("xmin")) & (y > F.col("ymin"))).alias("sw"),
-    )
-    all_covered = F.col("ne") & F.col("nw") & F.col("se") & F.col("sw")
-    return flags.filter(~all_covered)
+    return sweep.outline(stored(positive_area(rects).select(*keys, "xmin", "ymin", "xmax", "ymax").distinct(), "rectangles"), keys)
 
 
 def union_vertices(rects: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

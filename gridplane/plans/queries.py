@@ -215,7 +215,7 @@ def box_point_match_lists(spark: SparkSession, base: str) -> DataFrame:
 def boxes_without_points(spark: SparkSession, base: str) -> DataFrame:
     """Distinct boxes that contain no sighting."""
     boxes = I.distinct_boxes(spark, base)
-    return J.unmatched_windows(boxes, _box_point_pairs(spark, base, boxes), BOX)
+    return J.unmatched_windows(boxes, I.sightings(spark, base).select("pt_id", "x", "y"), BOX, "point")
 
 
 def points_per_box_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -265,7 +265,7 @@ def box_footprint_match_lists(spark: SparkSession, base: str) -> DataFrame:
 def boxes_without_footprints(spark: SparkSession, base: str) -> DataFrame:
     """Distinct boxes that no footprint intersects or touches."""
     boxes = I.distinct_boxes(spark, base)
-    return J.unmatched_windows(boxes, _box_footprint_pairs(spark, base, boxes), BOX)
+    return J.unmatched_windows(boxes, I.footprints(spark, base).select(*FOOTPRINT), BOX, "rectangle")
 
 
 def footprints_per_box_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -340,8 +340,7 @@ def unmatched_window_lines(spark: SparkSession, base: str, mode: str = "point")
     """Valid window lines that match no object in the given mode."""
     mode = J.check_mode(mode)
     windows = _file_windows(spark, base)
-    pairs = J.join_pairs(windows, _file_objects(spark, base, mode), mode)
-    out = J.unmatched_windows(windows, pairs, ["file_name", "line_no"])
+    out = J.unmatched_windows(windows, _file_objects(spark, base, mode), ["file_name", "line_no"], mode)
     return out.select("file_name", "line_no", "window_id", "xmin", "ymin", "xmax", "ymax")
 
 

@@ -193,3 +193,35 @@ def test_the_shell_comes_first_far_from_the_origin(spark):
     df = _df(spark, [(x + a, y + b, x + c, y + d) for a, b, c, d in frame]).withColumn("polygon_id", F.lit(1))
     shell, hole = polygon_rings(U.quadrant_flags(df, ("polygon_id",)), ("polygon_id",)).first().rings
     assert shell[0] == (x, y) and hole[0] == (x + 1, y + 1) and len(shell) == len(hole) == 5
+
+
+def brute_outline(rects):
+    """Crossings of vertical and horizontal edges that have an uncovered quadrant."""
+    out = set()
+    for a in rects:
+        for b in rects:
+            for x in (a[0], a[2]):
+                for y in (b[1], b[3]):
+                    if a[1] <= y <= a[3] and b[0] <= x <= b[2]:
+                        near = [r for r in rects if r[0] <= x <= r[2] and r[1] <= y <= r[3]]
+                        sides = [any((r[2] > x if e else r[0] < x) and (r[3] > y if n else r[1] < y) for r in near) for e, n in ((1, 1), (0, 1), (1, 0), (0, 0))]
+                        if not all(sides):
+                            out.add((x, y, *sides))
+    return out
+
+
+def test_outline_of_piled_rectangles(spark, monkeypatch):
+    from gridplane.operators import sweep
+
+    monkeypatch.setattr(sweep, "CROWD", 5)
+    monkeypatch.setattr(sweep, "BRANCH", 8)
+    monkeypatch.setattr(sweep, "DEPTHS", 2)
+    rnd = random.Random(8)
+    pile = [(-rnd.randint(1, 12), -rnd.randint(1, 12), rnd.randint(1, 12), rnd.randint(1, 12)) for _ in range(40)]
+    rects = pile + [(0.1, -20, 0.3, 30), (40, 40, 41, 43), (-90, 5, 90, 5.5)] + _frames(rnd, 30)
+    assert {tuple(r) for r in U.quadrant_flags(_df(spark, rects)).collect()} == brute_outline(rects)
+
+
+def test_outline_of_rectangles_as_wide_as_numbers_go(spark):
+    rects = [(-1e308, -1e308, 1e308, 0.0), (0.0, -5.0, 2.0, 3.0)]
+    assert {tuple(r) for r in U.quadrant_flags(_df(spark, rects)).collect()} == brute_outline(rects)
