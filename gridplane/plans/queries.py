@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from gridplane.operators import join as J
 from gridplane.operators import union as U
 from gridplane.operators.hull import convex_hull, hull_measures
+from gridplane.operators.nearest import nearest_rectangle
 from gridplane.operators.pairs import closest_pair, farthest_pair
 from gridplane.functions.shapes import rectangle_ring, rings_wkt
 from gridplane.operators.rings import polygon_rings
+from gridplane.operators.sites import sites
 from gridplane.plans import inputs as I
 from gridplane.sources import lines as L
 from gridplane.sources import tables as TB
-from gridplane.session import cut_lineage, work_dir
+from gridplane.session import cut_lineage, stored, work_dir
 from gridplane.sources.sinks import write_table
 
 BOX = ["window_id", "xmin", "ymin", "xmax", "ymax"]
@@ -546,3 +548,19 @@ def union_wkt_export(spark: SparkSession, base: str) -> DataFrame:
     """The footprint union's polygons as well-known text, one row each."""
     rings = union_polygon_rings(spark, base)
     return rings.select("polygon_id", rings_wkt(F.col("rings")).alias("wkt"))
+
+
+# ---------------------------------------------------------------- proximity
+
+SITE_DISTANCE = 5.0
+
+
+def sighting_sites(spark: SparkSession, base: str, distance: float = SITE_DISTANCE) -> DataFrame:
+    """Sites of sightings that are linked by steps of at most ``distance``, with the ground they span."""
+    return sites(I.sightings(spark, base), distance)
+
+
+def nearest_footprint_per_sighting(spark: SparkSession, base: str) -> DataFrame:
+    """Every different sighting with its nearest footprint and the distance to it."""
+    seen = stored(I.sightings(spark, base).select("pt_id", "x", "y").distinct(), "sightings")
+    return seen.join(nearest_rectangle(seen, I.footprints(spark, base)), ["x", "y"], "left").select("pt_id", "x", "y", "rect_id", "distance")
