@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridplane.llm import decontaminate, language, mixing, near_duplicates, sharding
-from gridplane.session import work_dir
+from gridplane.session import stored, work_dir
 
 LEAST_CONFIDENCE = 0.5
 
@@ -25,16 +25,31 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return docs.filter(sure)
 
 
+def whole(docs: DataFrame, *columns: str) -> DataFrame:
+    """``docs`` as one column ``document`` beside copies of the named ones, so that no name clashes."""
+    return docs.select(F.struct(*docs.columns).alias("document"), *columns)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates."""
-    groups = near_duplicates.similar_groups(docs)
-    return docs.join(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the least id of every group of near duplicates.
+
+    Rows are told apart by their id and text, since ids may be null or repeat. Of rows that
+    have both in common, one stays.
+    """
+    rows = whole(docs, "text").withColumn("row", F.struct(F.col("document.doc_id").alias("doc_id"), F.xxhash64("text").alias("text")))
+    groups = stored(near_duplicates.similar_groups(rows, key="row").filter("n_shingles > 0"), "groups")
+    rows = rows.join(groups.filter("row != component_id").select("row").distinct(), "row", "left_anti")
+    repeated = stored(groups.groupBy("row").count().filter("count > 1").select("row"), "repeated")
+    if not repeated.isEmpty():
+        once = rows.join(repeated, "row", "left_semi").dropDuplicates(["row"])
+        rows = rows.join(repeated, "row", "left_anti").unionByName(once)
+    return rows.select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that quote an item of the benchmark."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontaminate.quotations(docs, items).filter(F.size("quotes") == 0).select(*docs.columns)
+    return decontaminate.quotations(whole(docs, "text"), items).filter(F.size("quotes") == 0).select("document.*")
 
 
 def balanced_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,7 +58,8 @@ def balanced_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     A document that should count more than once is repeated.
     """
     copies = mixing.copies(F.col("mix"), F.col("doc_id"))
-    return mixing.mixed(docs).withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*docs.columns)
+    rows = mixing.mixed(whole(docs, "doc_id", "text", "source", "lang"))
+    return rows.select("document", F.explode(F.array_repeat(F.lit(1), copies))).select("document.*")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
