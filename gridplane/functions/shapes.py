@@ -53,6 +53,15 @@ def lex_less(ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     return (ax < bx) | ((ax == bx) & (ay < by))
 
 
+def farthest_along(way: Column) -> Column:
+    """Aggregate: the point ``x, y`` with the greatest ``way``.
+
+    Both coordinates follow the same comparisons, so they come from one row even on ties.
+    Two numbers, unlike a struct, let Spark aggregate without sorting.
+    """
+    return F.struct(F.max_by("x", way).alias("x"), F.max_by("y", way).alias("y"))
+
+
 def rectangle_ring(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
     """Closed counter-clockwise ring of five points starting at the lower left."""
 
