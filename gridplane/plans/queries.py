@@ -88,7 +88,13 @@ def read_range_window(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rejected_line_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Lines, accepted lines and rejected lines per (raw table, file)."""
+    """Lines, accepted lines and rejected lines per (raw table, file).
+
+    The rejected lines themselves go to a quarantine table, one folder per raw table.
+    """
+    out = work_dir(spark, "rejected_lines")
+    for name in I.RAW_TABLES:
+        write_table(L.parse_lines(I.raw_lines(spark, base, name), I.RAW_KIND[name])[1], os.path.join(out, name))
     parts = [
         L.line_counts(I.raw_lines(spark, base, name), I.RAW_KIND[name], name)
         for name in I.RAW_TABLES
