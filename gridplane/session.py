@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,10 +44,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query begun here once its result is stored.
+
+    Iterative jobs run hundreds of shuffles, whose files would otherwise stay on the
+    executors' disks until the JVM next collects its garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` to reliable checkpoint storage and return it."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffles_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -77,5 +96,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     computed once, columns are pruned on reading, and Spark knows the table's size.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
