@@ -7,6 +7,7 @@ the hashed content, so it is the same in every task and every run.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +46,18 @@ def powers(n: int) -> np.ndarray:
     return _POWERS[:n]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers live on from stage to stage. Without this, each keeps what its largest
+    batch once took, beside the JVM in the same container.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """UTF-8 bytes and text offsets of consecutive groups of texts, nulls as empty texts."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -59,6 +72,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndar
         last = min(max(last, first + 1), len(column))
         yield data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
         first = last
+    release_memory()
 
 
 def text_of(offsets: np.ndarray) -> np.ndarray:
