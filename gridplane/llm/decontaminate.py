@@ -24,11 +24,23 @@ from gridplane.session import ship_package
 
 WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 12
+PAIRS = 1 << 20
+"""Fingerprints are compared in groups of about this many pairs, which bounds memory."""
 BLOCK_BYTES = 4 << 20
 """Items are matched in blocks of this many bytes, so that one block fits in every task."""
 
 
+def radius_for(similarity: float) -> int:
+    """Bits in which the fingerprints of similar windows may differ.
+
+    Windows of one size that share ``similarity`` of their word runs differ in a share of
+    their words, which gives each bit a chance to differ. The radius lies four standard
+    deviations above the number of bits expected, so about 1 in 30,000 differs in more.
+    """
+    chance = np.arccos(1 - (1 - similarity) / (1 + similarity)) / np.pi
+    return min(63, int(np.ceil(64 * chance + 4 * np.sqrt(64 * chance * (1 - chance)))))
+
+
 def fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """SimHash of ``size`` words from every start: each bit is the majority over the words."""
     out = np.empty(len(starts), np.uint64)
@@ -50,7 +62,8 @@ def ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Items:
     """The word runs, weights and fingerprint index of one block of benchmark items."""
 
-    def __init__(self, ids: list, column: pa.Array, words: int = WORDS, similarity: float = SIMILARITY, radius: int = RADIUS):
+    def __init__(self, ids: list, column: pa.Array, words: int = WORDS, similarity: float = SIMILARITY, radius: int | None = None):
+        radius = radius_for(similarity) if radius is None else radius
         self.ids, self.words, self.similarity, self.radius = np.array(ids, object), words, similarity, radius
         hashes, first = words_of(column)
         self.size = np.diff(first)
@@ -87,10 +100,17 @@ class Items:
         found = [np.zeros(0, np.int64)]
         for low, high, keys, order in self.index:
             key = self.block(prints, size, low, high)
-            at, window = ranges(np.searchsorted(keys, key), np.searchsorted(keys, key, side="right"))
-            item = order[at]
-            close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.radius
-            found.append(window[close] * len(self.ids) + item[close])
+            first, last = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
+            total = np.cumsum(last - first)
+            start = 0
+            while start < len(key):
+                done = total[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(total, done + PAIRS, side="right")))
+                at, window = ranges(first[start:stop], last[start:stop])
+                item, window = order[at], window + start
+                close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.radius
+                found.append(np.unique(window[close] * len(self.ids) + item[close]))
+                start = stop
         pairs = np.unique(np.concatenate(found))
         return pairs // max(1, len(self.ids)), pairs % max(1, len(self.ids))
 

@@ -70,6 +70,25 @@ def test_quotation_of_all_but_the_last_word_of_an_item(spark):
     assert got == {0: [(1, 0, 39, 0.97)], 1: [], 2: []}
 
 
+def test_quotations_cut_at_either_end_are_all_found(spark):
+    def runs(words: list[str]) -> set[tuple]:
+        return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+
+    items = {i: sentence(1000 + i, 60 if i % 2 else 120).split() for i in range(200)}
+    rows, wanted = [], set()
+    for i, item in items.items():
+        cut = len(item) // 10
+        quote = item[:-cut] if i % 4 < 2 else item[cut:]
+        text = sentence(2000 + i, 40).split() + quote + sentence(3000 + i, 40).split()
+        rows.append((i, " ".join(text)))
+        windows = (runs(text[k: k + len(item)]) for k in range(len(text) - len(item) + 1))
+        if max(len(w & runs(item)) / len(w | runs(item)) for w in windows) >= decontaminate.SIMILARITY:
+            wanted.add((i, i))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = decontaminate.quotations(spark.createDataFrame(rows, "doc_id long, text string"), table)
+    assert len(wanted) > 150 and {(r.doc_id, q.item_id) for r in found.collect() for q in r.quotes} == wanted
+
+
 def test_personal_data(spark):
     # Made up for the test: reserved domains and a well-known invalid-for-use card number.
     text = "é ann@mail.example.com, 10.0.0.300 10.0.0.3, 4111 1111 1111 1111, +1 (555) 010-9999, 4111 1111 1111 1112"
