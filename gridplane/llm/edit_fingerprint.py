@@ -23,7 +23,7 @@ from gridplane.llm import texts
 from gridplane.session import cut_lineage, ship_package
 
 PLACES = 256
-BANDS = 24
+BANDS = 32
 BAND_PLACES = 8
 LIKENESS = 0.7
 CHUNK_CHARACTERS = 4_000_000
@@ -167,29 +167,32 @@ def with_next(docs: DataFrame, key: str, text: str, range_rows: int = RANGE_ROWS
     """Rows dealt to tasks in key ranges and sorted by falling key, each range followed by
     the first row of the next one, marked ``guest``, so that every row meets its successor.
 
-    The row with the greatest key follows the one with the least. Only the range bounds,
-    ``MOST_RANGES`` numbers at most, pass through the driver.
+    Null keys come last, and rows that share a key are ordered by a hash of their text. The
+    last row is followed by the first. Only the range bounds, ``MOST_RANGES`` numbers at
+    most, pass through the driver.
     """
     ranges = max(1, min(MOST_RANGES, docs.count() // range_rows))
     bounds = sorted(set(docs.approxQuantile(key, [i / ranges for i in range(1, ranges)], 0.2 / ranges))) if ranges > 1 else []
-    part = lambda c: sum([(c <= F.lit(b)).cast("int") for b in bounds], F.lit(0))
-    rows = docs.select(F.col(key).alias("k"), F.coalesce(text, F.lit("")).alias("t"))
-    heads = {r.p: r.k for r in rows.select("k", part(F.col("k")).alias("p")).groupBy("p").agg(F.max("k").alias("k")).collect()}
-    order = sorted(heads)
-    before = {heads[p]: order[i - 1] for i, p in enumerate(order)}
-    guests = F.create_map(*[F.lit(v) for k, p in before.items() for v in (k, p)]) if before else F.lit(None).cast("map<bigint,int>")
-    own = F.struct(part(F.col("k")).alias("p"), F.lit(False).alias("guest"))
-    guest = F.struct(F.element_at(guests, F.col("k")).alias("p"), F.lit(True).alias("guest"))
-    both = F.when(F.element_at(guests, F.col("k")).isNotNull(), F.array(own, guest)).otherwise(F.array(own))
-    dealt = rows.withColumn("b", F.explode(both)).select("b.p", "b.guest", "k", "t")
-    return dealt.repartition(max(1, len(order)), "p").sortWithinPartitions("p", "guest", F.desc("k"))
+    part = sum([(F.col("place") <= F.lit(b)).cast("int") for b in bounds], F.lit(0))
+    # A null key gets the least place there is, so that ranges of nulls alone have a first row too.
+    rows = docs.select(F.col(key).alias("k"), F.coalesce(key, F.lit(-(1 << 63))).alias("place"), F.coalesce(text, F.lit("")).alias("t"))
+    heads = {r.p: r.place for r in rows.select("place", part.alias("p")).groupBy("p").agg(F.max("place").alias("place")).collect()}
+    number = {p: i for i, p in enumerate(sorted(heads))}
+    before = {heads[p]: (i - 1) % len(number) for p, i in number.items()}
+    lookup = lambda found, c: F.element_at(F.create_map(*[F.lit(v) for pair in found.items() for v in pair]), c) if found else F.lit(None).cast("int")
+    own = F.struct(lookup(number, part).alias("p"), F.lit(False).alias("guest"))
+    guest = F.struct(lookup(before, F.col("place")).alias("p"), F.lit(True).alias("guest"))
+    both = F.when(guest["p"].isNotNull(), F.array(own, guest)).otherwise(F.array(own))
+    dealt = rows.withColumn("b", F.explode(both)).select("b.p", "b.guest", "k", "place", "t")
+    order = ["p", "guest", F.desc("place"), F.xxhash64("t")]
+    return dealt.repartitionById(max(1, len(number)), "p").sortWithinPartitions(*order).drop("place")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are.
 
     The edited copy swaps the second half of the text for the start of the next
-    document's, in falling order of ``doc_id``; after the last comes the first.
+    document's, in falling order of ``doc_id``, nulls last; after the last comes the first.
     """
     import hashlib
 

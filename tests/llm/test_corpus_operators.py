@@ -169,6 +169,35 @@ def test_similar_texts_meet_in_buckets_of_unrelated_ones(spark, monkeypatch):
     assert len(wanted) >= 25 and {r.doc_id for r in found} == wanted
 
 
+@pytest.mark.parametrize("range_rows", [2, 7, 1000])
+def test_every_row_meets_the_next_one(spark, range_rows):
+    keys = [*range(40), 12, 12, 39, None, None, None]
+    rows = [(k, f"{k} {i}") for i, k in enumerate(keys)]
+    parts = edit_fingerprint.with_next(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", range_rows)
+    found = parts.collect()
+    after = {a.t: b.t for a, b in zip(found, found[1:]) if a.p == b.p and not a.guest}
+    chain = [next(r.t for r in found if r.t == "38 38")]
+    while len(chain) <= len(rows):
+        chain.append(after[chain[-1]])
+    assert chain[0] == chain[-1] and len(after) == len(set(chain)) == len(rows)
+    order = [t.split()[0] for t in chain[:-1]]
+    assert order == [str(k) for k in sorted((k for k in keys if k is not None and k < 39), reverse=True)] + ["None"] * 3 + ["39"] * 2
+
+
+def test_bands_find_similar_texts(spark):
+    rng = random.Random(31)
+    texts = [sentence(i, 120) for i in range(150)]
+    for i in range(150):
+        words = texts[i].split()
+        for at in rng.sample(range(120), rng.randint(1, 12)):
+            words[at] = rng.choice(WORDS)
+        texts.append(" ".join(words))
+    prints = edit_fingerprint.fingerprints(texts)
+    wanted = {i for i in range(300) if (edit_fingerprint.likeness([prints[i]] * i, prints[:i]) >= 0.7).any()}
+    found = {r.doc_id for r in edit_fingerprint.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert len(wanted) > 50 and found <= wanted and len(found) >= 0.9 * len(wanted)
+
+
 def test_raking_meets_its_targets():
     import numpy as np
 
