@@ -32,6 +32,7 @@ BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 DISCLOSURE = 0.8
 PRIOR_TEXTS = 1
 WORD_GAP = r"[^\p{L}]+"
+WORD_OR_EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++|\p{L}++"
 GROUP = 256
 SPAN = "struct<start:int,rank:int,end:int,value:string>"
 
@@ -149,11 +150,11 @@ def sensitive_spans(docs: DataFrame, keep: list[str], text: str = "text", disclo
     texts = rows.filter(F.col("_text").isNotNull()).groupBy(F.col("_hash").alias("text_hash")).agg(
         F.first("_text").alias("text"), F.first("_spans").alias("spans"), F.count("*").alias("copies")
     )
-    found = revealing_words(docs, texts, text, disclosure).groupBy("text_hash").agg(F.sort_array(F.collect_set("word")).alias("words"))
-    # E-mail addresses match whole and are left out, so nothing inside them is marked again.
-    pattern = F.concat(F.lit(PATTERNS["email"] + r"|(?iu:(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L}))"))
-    terms = F.filter(matches(F.col("text"), pattern, KINDS.index(TERM)), lambda s: ~s["value"].contains("@"))
-    added = found.join(texts, "text_hash").select(F.col("text_hash").alias("_hash"), terms.alias("_added"))
+    found = revealing_words(docs, texts, text, disclosure)
+    # E-mail addresses match whole and reveal nothing more, so no word inside them is marked again.
+    placed = texts.select("text_hash", F.explode(matches(F.col("text"), F.lit(WORD_OR_EMAIL), KINDS.index(TERM))).alias("span"))
+    marked = placed.withColumn("word", F.lower("span.value")).join(found, ["text_hash", "word"])
+    added = marked.groupBy(F.col("text_hash").alias("_hash")).agg(F.collect_list("span").alias("_added"))
     added = added.withColumnRenamed("_hash", "_named")
     joined = rows.join(added, (F.col("_hash") == F.col("_named")) & F.col("_text").isNotNull(), "left")
     return joined.select(*keep, F.array_sort(F.concat("_spans", F.coalesce("_added", F.array().cast(f"array<{SPAN}>")))).alias("spans"))
