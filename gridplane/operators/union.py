@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridplane.operators import grid, sweep
-from gridplane.session import cut_lineage, stored
+from gridplane.session import cut_lineage, shuffles_removed, stored
 
 B_BOUNDS = {"xmin": "bxmin", "ymin": "bymin", "xmax": "bxmax", "ymax": "bymax"}
 MAX_ROUNDS = 200
@@ -116,7 +116,8 @@ def _not_stars(e: DataFrame) -> int:
         e.select(F.col("lo").alias("n"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))
     )
     per = roles.groupBy("n").agg(F.sum("as_hi").alias("h"), F.max("as_lo").alias("l"))
-    return per.filter((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") == 1))).count()
+    with shuffles_removed(e.sparkSession):
+        return per.filter((F.col("h") > 1) | ((F.col("h") >= 1) & (F.col("l") == 1))).count()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
