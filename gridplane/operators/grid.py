@@ -116,6 +116,29 @@ def _drop_helpers(df: DataFrame) -> DataFrame:
     return df.drop(LEVEL, CX, CY)
 
 
+def _point_cells(points: DataFrame, spec: GridSpec) -> DataFrame:
+    size = cell_size(spec.base, F.col(LEVEL))
+    return (
+        points.withColumn(LEVEL, F.explode(_level_array(spec.levels)))
+        .withColumn(CX, cell_of(F.col("x"), size))
+        .withColumn(CY, cell_of(F.col("y"), size))
+    )
+
+
+def covered_positions(points: DataFrame, rects: DataFrame) -> DataFrame:
+    """``x, y`` of the points inside a rectangle or on its boundary; some may repeat.
+
+    A semi join stops at the first rectangle of a cell that holds the point, so points under
+    a pile of rectangles don't multiply.
+    """
+    spec = plan_grid((rects, BOUNDS))
+    cells = _explode_at(_with_level(rects.select(*BOUNDS).distinct(), spec.base, BOUNDS), spec.base, BOUNDS, F.col(LEVEL)).alias("r")
+    found = _point_cells(points.select("x", "y").distinct(), spec).alias("p")
+    same = [F.col(f"p.{c}") == F.col(f"r.{c}") for c in (LEVEL, CX, CY)]
+    inside = [F.col("x").between(F.col("xmin"), F.col("xmax")), F.col("y").between(F.col("ymin"), F.col("ymax"))]
+    return found.join(cells, [*same, *inside], "left_semi").select("x", "y")
+
+
 def point_rect_pairs(
     points: DataFrame,
     rects: DataFrame,
@@ -138,12 +161,7 @@ def point_rect_pairs(
     base = spec.base
     leveled = _with_level(rects, base, BOUNDS)
     r_cells = _explode_at(leveled, base, BOUNDS, F.col(LEVEL))
-    size = cell_size(base, F.col(LEVEL))
-    p_cells = (
-        points.withColumn(LEVEL, F.explode(_level_array(spec.levels)))
-        .withColumn(CX, cell_of(F.col("x"), size))
-        .withColumn(CY, cell_of(F.col("y"), size))
-    )
+    p_cells = _point_cells(points, spec)
     x, y = F.col("x"), F.col("y")
     if closed:
         inside = (x >= F.col("xmin")) & (x <= F.col("xmax")) & (y >= F.col("ymin")) & (y <= F.col("ymax"))

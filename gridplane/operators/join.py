@@ -116,6 +116,18 @@ def unmatched_windows(windows: DataFrame, objects: DataFrame, window_key: list[s
     return rest.join(join_pairs(rest, objects, mode).select(*window_key), window_key, "left_anti")
 
 
+def points_outside(points: DataFrame, rects: DataFrame) -> DataFrame:
+    """Rows of ``points`` that lie in no rectangle; a boundary belongs to its rectangle."""
+    return points.join(grid.covered_positions(points, rects), ["x", "y"], "left_anti").select(*points.columns)
+
+
+def rectangles_without_points(rects: DataFrame, points: DataFrame) -> DataFrame:
+    """Rows of ``rects`` that hold no point, not even on their boundary."""
+    outlines = rects.select(*grid.BOUNDS, F.struct(*grid.BOUNDS).alias("outline")).distinct()
+    empty = unmatched_windows(outlines, points.select("x", "y"), ["outline"], "point")
+    return rects.join(empty.select(*grid.BOUNDS), list(grid.BOUNDS), "left_semi").select(*rects.columns)
+
+
 def match_line(window_id_col: str = "window_id", ids_col: str = "object_ids"):
     """``window_id,id,id,...`` in plain decimal, or ``window_id,NULL`` when empty."""
     ids = F.col(ids_col)
