@@ -24,36 +24,48 @@ from gridplane.session import ship_package, stored
 CROWD = 64
 """About the most edges, each at its own coordinate, in a tile that isn't cut further."""
 
+TASK_ROWS = 2_000
+"""Rectangles in the tiles that one call overlays, unless a single tile has more."""
+
 TILE = ["depth", "tx", "ty"]
 AXES = (("tx", "xmin", "xmax"), ("ty", "ymin", "ymax"))
 
 
-def _tile_grounds(rows: pd.DataFrame) -> list[tuple[tuple[str, ...], float]]:
+def _tile_grounds(label: np.ndarray, bounds: np.ndarray) -> list[tuple[tuple[int, ...], float]]:
     """Sets of labels and the area under each, for the rectangles of one tile."""
-    xs, x = np.unique(rows[["xmin", "xmax"]].to_numpy(), return_inverse=True)
-    ys, y = np.unique(rows[["ymin", "ymax"]].to_numpy(), return_inverse=True)
+    xs, x = np.unique(bounds[:, [0, 2]], return_inverse=True)
+    ys, y = np.unique(bounds[:, [1, 3]], return_inverse=True)
     x, y = x.reshape(-1, 2), y.reshape(-1, 2)
     size = np.outer(np.diff(xs), np.diff(ys)).ravel()
-    labels = rows["label"].to_numpy(object)
     kind, sets = np.zeros(len(size), np.int64), [()]
-    for label in sorted(set(labels)):
-        own = labels == label
+    for one in sorted(set(label.tolist())):
+        own = label == one
         change = np.zeros((len(xs), len(ys)), np.int64)
-        for i, j in np.ndindex(2, 2):
+        for i, j in ((0, 0), (0, 1), (1, 0), (1, 1)):
             np.add.at(change, (x[own, i], y[own, j]), 1 if i == j else -1)
         covered = change.cumsum(0).cumsum(1)[:-1, :-1].ravel() > 0
         used, kind = np.unique(2 * kind + covered, return_inverse=True)
-        sets = [sets[k // 2] + (label,) * (k % 2) for k in used.tolist()]
+        sets = [sets[k // 2] + (one,) * (k % 2) for k in used.tolist()]
     return list(zip(sets, np.bincount(kind, size, len(sets)).tolist()))
 
 
 def _grounds(pdf: pd.DataFrame) -> pd.DataFrame:
-    total = defaultdict(float)
-    for _, rows in pdf.groupby(TILE, sort=False):
-        for labels, area in _tile_grounds(rows):
-            total[labels] += area
+    """Sets of labels and the area under each, summed over the tiles of one call."""
+    names, label = np.unique(pdf["label"].to_numpy(object), return_inverse=True)
+    tile = pdf.groupby(TILE, sort=False).ngroup().to_numpy()
+    order = np.argsort(tile, kind="stable")
+    label, bounds = label[order], pdf[sweep.BOUNDS].to_numpy(float)[order]
+    ends = np.cumsum(np.bincount(tile))
+    starts = np.concatenate([[0], ends[:-1]])
+    alone = starts[ends - starts == 1]
+    areas = (bounds[alone, 2] - bounds[alone, 0]) * (bounds[alone, 3] - bounds[alone, 1])
+    total = defaultdict(float, {(k,): area for k, area in enumerate(np.bincount(label[alone], areas).tolist()) if area})
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        if end - start > 1:
+            for labels, area in _tile_grounds(label[start:end], bounds[start:end]):
+                total[labels] += area
     total.pop((), None)
-    return pd.DataFrame({"labels": [list(s) for s in total], "area": list(total.values())})
+    return pd.DataFrame({"labels": [[names[k] for k in s] for s in total], "area": list(total.values())})
 
 
 def _clipped(rows: DataFrame, depth: int, origin: tuple[float, float], side: float) -> DataFrame:
@@ -97,6 +109,6 @@ def ground_by_labels(rects: DataFrame, label: str) -> DataFrame:
         side /= sweep.BRANCH
         rows = sweep.cut(rest.join(crowded, ["tx", "ty"], "left_semi"), ["label"], origin, side)
     leaves = stored(reduce(DataFrame.unionByName, leaves), "tiles")
-    calls = leaves.count() // sweep.TASK_ROWS + 1
+    calls = leaves.count() // TASK_ROWS + 1
     found = leaves.groupBy(F.pmod(F.xxhash64(*TILE), F.lit(calls)).alias("call")).applyInPandas(_grounds, "labels array<string>, area double")
     return found.groupBy("labels").agg(F.sum("area").alias("area"))
