@@ -184,6 +184,14 @@ def test_every_row_meets_the_next_one(spark, range_rows):
     assert order == [str(k) for k in sorted((k for k in keys if k is not None and k < 39), reverse=True)] + ["None"] * 3 + ["39"] * 2
 
 
+def test_rows_meet_the_next_one_across_many_ranges(spark):
+    docs = spark.range(1400).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    found = edit_fingerprint.with_next(docs, "doc_id", "text", 2).collect()
+    after = {a.k: b.k for a, b in zip(found, found[1:]) if a.p == b.p and not a.guest}
+    assert len({r.p for r in found}) > 600
+    assert after == {k: (k - 1) % 1400 for k in range(1400)}
+
+
 def test_bands_find_similar_texts(spark):
     rng = random.Random(31)
     texts = [sentence(i, 120) for i in range(150)]
