@@ -7,9 +7,11 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from gridplane.plans import jobs as JB
 from gridplane.sources import lines as L
+from gridplane.sources.sinks import write_lines
 
 
 def _write_lines(spark, path, rows):
@@ -102,10 +104,6 @@ def test_union_job_writes_vertices_and_polygons(spark, tmp_path):
 
 
 def test_long_results_are_written_in_ordered_parts(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from gridplane.sources.sinks import write_lines
-
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         write_lines(spark.range(5000), F.col("id").cast("string"), str(tmp_path / "out"), [F.col("id")])
@@ -113,3 +111,25 @@ def test_long_results_are_written_in_ordered_parts(spark, tmp_path):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     parts = sorted(glob.glob(str(tmp_path / "out" / "part-*")))
     assert len(parts) > 1 and [int(x) for p in parts for x in open(p)] == list(range(5000))
+
+
+def test_one_file_is_sorted_by_many_tasks(spark, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        task = F.spark_partition_id().cast("string")
+        write_lines(spark.range(5000), F.concat_ws(",", task, "id"), str(tmp_path / "out"), [-F.col("id")], one_file=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (part,) = (tmp_path / "out").glob("part-*")
+    lines = [[int(v) for v in line.split(",")] for line in part.read_text().splitlines()]
+    assert [i for _, i in lines] == list(range(4999, -1, -1))
+    tasks = [t for t, _ in lines]
+    assert tasks == sorted(tasks) and len(set(tasks)) > 1
+
+
+def test_long_lines_with_a_common_start_stay_in_order(spark, tmp_path):
+    lines = [f"{'7' * 80},{i:04d}" for i in range(300)] + [f"{i}" for i in range(300)] + ["\u00e9", "\U0001f600", "\uffee"]
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").repartition(5)
+    write_lines(rows, F.col("line"), str(tmp_path / "out"), [F.col("line")], one_file=True)
+    (part,) = (tmp_path / "out").glob("part-*")
+    assert part.read_text("utf-8").splitlines() == sorted(lines, key=str.encode)
