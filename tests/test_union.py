@@ -225,3 +225,16 @@ def test_outline_of_piled_rectangles(spark, monkeypatch):
 def test_outline_of_rectangles_as_wide_as_numbers_go(spark):
     rects = [(-1e308, -1e308, 1e308, 0.0), (0.0, -5.0, 2.0, 3.0)]
     assert {tuple(r) for r in U.quadrant_flags(_df(spark, rects)).collect()} == brute_outline(rects)
+
+
+def test_components_of_wide_ids_are_found_by_number(spark, monkeypatch):
+    kinds, found = [], U.connected_components
+    monkeypatch.setattr(U, "connected_components", lambda nodes, edges: kinds.append(nodes.schema["id"].dataType.typeName()) or found(nodes, edges))
+    rects = spark.createDataFrame(
+        [("a", 5, 0.0, 2.0), ("a", 3, 1.0, 4.0), ("a", 9, 8.0, 9.0), ("b", 5, 0.0, 2.0), (None, 4, 0.0, 2.0)],
+        "layer string, rect_id long, xmin double, xmax double").selectExpr("*", "0D AS ymin", "1D AS ymax")
+    labels = U.union_components(rects, "rect_id", ("layer",)).collect()
+    assert {tuple(r) for r in labels} == {("a", 5, 3), ("a", 3, 3), ("a", 9, 9), ("b", 5, 5), (None, 4, 4)}
+    pieces = U.polygon_members(rects.filter("layer = 'a'")).groupBy("polygon_id", "piece").count().collect()
+    assert {(r.polygon_id, r["count"]) for r in pieces} == {(3, 2), (9, 1)}
+    assert kinds == ["long", "long"]
