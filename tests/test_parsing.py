@@ -70,3 +70,12 @@ def test_text_files_round_trip(spark, tmp_path):
     df = L.read_text_lines(spark, str(tmp_path))
     good = L.accepted(df, "xy")
     assert sorted((r.line_no, r.x, r.y) for r in good.collect()) == [(2, 1.0, 2.0), (4, 3.0, 4.0)]
+
+
+def test_invalid_lines_are_found_without_parsing_twice(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "1,2,3"), ("a.csv", 2, "x,2,3")], L.LINES_SCHEMA).repartition(2)
+    for rows, line_no in zip(L.parse_lines(lines, "ixy"), (1, 2)):
+        assert [r.line_no for r in rows.collect()] == [line_no]
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert filters and not any("RLIKE" in line for line in filters)
