@@ -7,11 +7,12 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridplane.operators import grid, kernels
+from gridplane.operators import grid, hull, kernels
 from gridplane.operators.hull import convex_hull, hull_measures
 from gridplane.operators.pairs import closest_pair, farthest_pair
 
@@ -173,3 +174,19 @@ def test_grid_joins_match_brute_force(spark, big):
     want2 = sorted((a[0], b[0]) for a in rects for b in rects
                    if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4])
     assert got2 == want2
+
+
+def test_hulls_of_many_groups_leave_the_task_early(monkeypatch):
+    monkeypatch.setattr(hull, "GROUPS_HELD", 500)
+    read = []
+
+    def batches():
+        for i in range(4):
+            read.append(i)
+            group = np.repeat(np.arange(i * 300, (i + 1) * 300), 2)
+            yield pd.DataFrame({"g": group, "x": group * 1.0, "y": np.arange(600) % 2.0})
+
+    found = hull._partial(["g"])(batches())
+    first = next(found)
+    assert read == [0, 1]
+    assert pd.concat([first, *found]).groupby("g").size().tolist() == [2] * 1200
