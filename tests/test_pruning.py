@@ -72,3 +72,13 @@ def _scanned(plan) -> int:
     if plan.nodeName().startswith("Scan parquet"):
         return plan.metrics().get("numOutputRows").get().value()
     return sum(_scanned(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_match_lists_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(join, "TASK_IDS", 50)
+    windows = spark.createDataFrame([(i, f"w{i % 7}") for i in range(40)], "no long, name string")
+    pairs = spark.range(1000).selectExpr("id % 39 AS no", "999 - id DIV 2 AS id")
+    lists = join.match_lists(windows, pairs, ["no"], "id")
+    assert lists.rdd.getNumPartitions() > 20
+    assert {(r.no, r.name): r.object_ids for r in lists.collect()} == {
+        (i, f"w{i % 7}"): sorted(999 - n // 2 for n in range(1000) if n % 39 == i and i < 39) for i in range(40)}
