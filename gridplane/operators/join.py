@@ -89,6 +89,24 @@ def match_counts(
     )
 
 
+def point_counts(windows: DataFrame, points: DataFrame, window_key: list[str], id_col: str) -> DataFrame:
+    """``match_counts`` of the points inside each window, without gathering their ids.
+
+    An id that stays in one place is counted as it is found. Only ids seen at several positions
+    are told apart within a window, so memory and shuffles don't grow with the number of pairs.
+    """
+    rows = stored(points.groupBy(id_col, "x", "y").agg(F.count("*").alias("_n")), "places")
+    moved = rows.groupBy(id_col).agg((F.count("*") > 1).alias("_moved")).filter("_moved")
+    still = F.col("_moved").isNull()
+    # Points on one spot are added up before the join, so that a crowd doesn't meet every window.
+    places = rows.join(moved, id_col, "left").groupBy("x", "y", F.when(~still, F.col(id_col)).alias("_id")).agg(
+        F.sum("_n").alias("_n"), F.count(F.when(still, F.col(id_col))).alias("_still"))
+    pairs = point_join(windows.select(*dict.fromkeys([*window_key, *grid.BOUNDS])), places)
+    ids = pairs.groupBy(*window_key, "_id").agg(F.sum("_n").alias("_n"), F.sum("_still").alias("_still"))
+    counts = ids.groupBy(*window_key).agg(F.sum("_n").alias("n_rows"), (F.sum("_still") + F.count("_id")).alias("n_ids"))
+    return windows.join(counts, on=window_key, how="left").fillna(0, subset=["n_rows", "n_ids"])
+
+
 def _occupied(objects: DataFrame, spec: grid.GridSpec, x: str, y: str) -> DataFrame:
     """Cells on every level of the grid that hold an object's position, each once."""
     cells = objects.select(*[grid.cell_of(F.col(c), F.lit(spec.base)).alias(t) for c, t in ((x, grid.CX), (y, grid.CY))]).distinct()

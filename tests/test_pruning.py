@@ -82,3 +82,15 @@ def test_match_lists_of_many_tasks(spark, monkeypatch):
     assert lists.rdd.getNumPartitions() > 20
     assert {(r.no, r.name): r.object_ids for r in lists.collect()} == {
         (i, f"w{i % 7}"): sorted(999 - n // 2 for n in range(1000) if n % 39 == i and i < 39) for i in range(40)}
+
+
+def test_point_counts_tell_moved_ids_apart(spark):
+    rnd = random.Random(3)
+    points = [(rnd.randint(0, 150), float(rnd.randint(0, 9)), float(rnd.randint(0, 9))) for _ in range(250)] + [(1000 + i, i / 10, 5.0) for i in range(100)]
+    points += points[200:300]
+    windows = [(i, x := float(rnd.randint(0, 9)), y := float(rnd.randint(0, 9)), x + rnd.choice([0, 1, 8]), y + rnd.choice([0, 2, 8])) for i in range(50)] + [(99, 50.0, 50.0, 51.0, 51.0)]
+    got = join.point_counts(
+        spark.createDataFrame(windows, "w long, xmin double, ymin double, xmax double, ymax double"),
+        spark.createDataFrame(points, "id long, x double, y double"), ["w"], "id")
+    inside = lambda w: [p[0] for p in points if w[1] <= p[1] <= w[3] and w[2] <= p[2] <= w[4]]
+    assert {r.w: (r.n_rows, r.n_ids) for r in got.collect()} == {w[0]: (len(inside(w)), len(set(inside(w)))) for w in windows}
