@@ -176,6 +176,15 @@ def test_grid_joins_match_brute_force(spark, big):
     assert got2 == want2
 
 
+def test_pairs_within_a_table_place_rectangles_once(spark):
+    rects = [r for big in (False, True) for r in _rects(random.Random(5 + big), 80, big)] + [(7, 1e6, 1e6, 1e6 + 1, 1e6 + 1), (8, -1e9, -1e9, 1e9, 1e9)]
+    table = spark.createDataFrame(rects, "rid long, xmin double, ymin double, xmax double, ymax double")
+    found = grid.pairs_within(table, "rid")
+    got = sorted((r.src, r.dst) for r in found.collect())
+    meets = lambda a, b: a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]
+    assert got == sorted((a[0], b[0]) for a in rects for b in rects if a[0] < b[0] and meets(a, b))
+
+
 def test_hulls_of_many_groups_leave_the_task_early(monkeypatch):
     monkeypatch.setattr(hull, "GROUPS_HELD", 500)
     read = []
