@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from gridplane.operators import grid, sweep
 from gridplane.session import cut_lineage, shuffles_removed, stored
 
-B_BOUNDS = {"xmin": "bxmin", "ymin": "bymin", "xmax": "bxmax", "ymax": "bymax"}
 MAX_ROUNDS = 200
 
 
@@ -147,14 +146,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
 def component_links(rects: DataFrame, id_col: str, keys: tuple[str, ...] = ()) -> DataFrame:
     """Pairs of ids whose rectangles share more than one point."""
     keys = list(keys)
-    geo = positive_area(rects).select(*keys, id_col, "xmin", "ymin", "xmax", "ymax").distinct()
-    other = geo.withColumnRenamed(id_col, "_other").withColumnsRenamed(B_BOUNDS)
-    pairs = grid.rect_rect_pairs(geo, other, keys=tuple(keys))
+    geo = stored(positive_area(rects).select(*keys, id_col, "xmin", "ymin", "xmax", "ymax").distinct(), "rectangles")
+    pairs = grid.pairs_within(geo, id_col, tuple(keys))
     overlap_x = (F.col("xmin") < F.col("bxmax")) & (F.col("bxmin") < F.col("xmax"))
     overlap_y = (F.col("ymin") < F.col("bymax")) & (F.col("bymin") < F.col("ymax"))
-    return pairs.filter((F.col(id_col) < F.col("_other")) & (overlap_x | overlap_y)).select(
-        *keys, F.col(id_col).alias("src"), F.col("_other").alias("dst")
-    ).distinct()
+    return pairs.filter(overlap_x | overlap_y).select(*keys, "src", "dst").distinct()
 
 
 def union_components(rects: DataFrame, id_col: str = "rect_id", keys: tuple[str, ...] = ()) -> DataFrame:
