@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from gridplane.operators import join
 from gridplane.plans import jobs as JB
 from gridplane.sources import lines as L
+from gridplane.sources import sinks
 from gridplane.sources.sinks import write_lines
 
 
@@ -60,6 +62,21 @@ def test_spatial_join_lines_and_mode_check(spark, tmp_path):
     assert not os.path.exists(tmp_path / "never")
 
 
+def test_long_match_lists_are_sorted_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(join, "TASK_IDS", 20)
+    monkeypatch.setattr(sinks, "TASK_BYTES", 100)
+    objects = [(i * 7 % 60, i % 10, i // 10) for i in range(60)]
+    windows = [(f"w{i % 25}", i % 9, i % 5, i % 9 + i % 4, i % 5 + 1) for i in range(30)] + [("far", 90, 90, 91, 91)]
+    text = lambda row: ",".join(map(str, row))
+    _write_lines(spark, str(tmp_path / "o.parquet"), [("o.csv", i, text((*o, o[1] + 1, o[2]))) for i, o in enumerate(objects)])
+    _write_lines(spark, str(tmp_path / "w.parquet"), [("w.csv", i, text(w)) for i, w in enumerate(windows)])
+    out = str(tmp_path / "out")
+    JB.run_spatial_join(spark, str(tmp_path / "o.parquet"), str(tmp_path / "w.parquet"), out, "rectangle", JB.Options(one_file=True))
+    found = lambda w: sorted(n for n, x, y in objects if x <= w[3] and x + 1 >= w[1] and w[2] <= y <= w[4]) or ["NULL"]
+    assert _part(out) == sorted(text((w[0], *found(w))) for w in windows)
+    assert len(glob.glob(out + ".parquet/part-*")) > 5
+
+
 def test_text_files_give_what_tables_of_lines_give(spark, tmp_path):
     folder = tmp_path / "points"
     folder.mkdir()
