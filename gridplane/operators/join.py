@@ -101,7 +101,9 @@ def point_counts(windows: DataFrame, points: DataFrame, window_key: list[str], i
     # Points on one spot are added up before the join, so that a crowd doesn't meet every window.
     places = rows.join(moved, id_col, "left").groupBy("x", "y", F.when(~still, F.col(id_col)).alias("_id")).agg(
         F.sum("_n").alias("_n"), F.count(F.when(still, F.col(id_col))).alias("_still"))
-    pairs = point_join(windows.select(*dict.fromkeys([*window_key, *grid.BOUNDS])), places)
+    # A single join reads the places once, which take two shuffles to make.
+    boxes = windows.select(*dict.fromkeys([*window_key, *grid.BOUNDS]))
+    pairs = grid.point_rect_pairs(places, boxes, spec=grid.plan_grid((boxes, grid.BOUNDS)))
     ids = pairs.groupBy(*window_key, "_id").agg(F.sum("_n").alias("_n"), F.sum("_still").alias("_still"))
     counts = ids.groupBy(*window_key).agg(F.sum("_n").alias("n_rows"), (F.sum("_still") + F.count("_id")).alias("n_ids"))
     return windows.join(counts, on=window_key, how="left").fillna(0, subset=["n_rows", "n_ids"])

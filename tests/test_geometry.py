@@ -185,6 +185,20 @@ def test_pairs_within_a_table_place_rectangles_once(spark):
     assert got == sorted((a[0], b[0]) for a in rects for b in rects if a[0] < b[0] and meets(a, b))
 
 
+def test_long_strips_are_compared_with_what_lies_beside_them(spark):
+    rnd = random.Random(3)
+    small = [(x, y, x + 2.0, y + 2.0) for x, y in ((rnd.uniform(0, 1000), rnd.uniform(0, 1000)) for _ in range(200))]
+    strips = [(0.0, i * 50.0, 1000.0, i * 50.0 + 1) for i in range(20)] + [(i * 50.0, 0.0, i * 50.0 + 1, 1000.0) for i in range(20)]
+    rects = spark.createDataFrame([(i, *r) for i, r in enumerate(small + strips)], "id long, xmin double, ymin double, xmax double, ymax double")
+    points = spark.createDataFrame([(rnd.randint(0, 1000) * 1.0, rnd.randint(0, 1000) * 1.0) for _ in range(2000)], "x double, y double")
+    compared = sum(p.join(r, on).count() for p, r, on in grid._point_joins(points, rects))
+    found = grid.point_rect_pairs(points, rects).count()
+    assert found == sum(r[0] <= p.x <= r[2] and r[1] <= p.y <= r[3] for p in points.collect() for r in small + strips)
+    assert compared < 4 * found
+    assert grid.pairs_within(rects, "id").count() == sum(
+        a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3] for i, a in enumerate(small + strips) for b in (small + strips)[:i])
+
+
 def test_hulls_of_many_groups_leave_the_task_early(monkeypatch):
     monkeypatch.setattr(hull, "GROUPS_HELD", 500)
     read = []
