@@ -84,9 +84,10 @@ def nearest_rectangle(points: DataFrame, rects: DataFrame, id_col: str = "rect_i
     left, done = stored(points.select("x", "y").distinct(), "open_positions"), []
     for ring in RINGS:
         reach = ring * base
-        around = left.withColumns({"xmin": F.col("x") - reach, "ymin": F.col("y") - reach, "xmax": F.col("x") + reach, "ymax": F.col("y") + reach})
+        # Rectangles are widened, not points, as there are fewer of them to place in cells.
+        wide = rects.withColumns({c: F.col(b) + (reach if c.endswith("max") else -reach) for c, b in zip(grid.BOUNDS, BOUNDS)})
         # All rectangles within reach are found, so the nearest of them is the nearest of all.
-        done.append(stored(_first(grid.rect_rect_pairs(around, rects)).filter(F.col("square") <= (reach * (1 - 1e-9)) ** 2), "nearest"))
+        done.append(stored(_first(grid.point_rect_pairs(left, wide)).filter(F.col("square") <= (reach * (1 - 1e-9)) ** 2), "nearest"))
         left = stored(left.join(done[-1], ["x", "y"], "left_anti"), "open_positions")
     if not left.isEmpty():
         done.append(_descended(left, rects, base))
