@@ -24,6 +24,9 @@ from gridplane.session import ship_package, stored
 CROWD = 64
 """About the most edges, each at its own coordinate, in a tile that isn't cut further."""
 
+SKETCH_ERROR = 0.2
+"""Relative error in counting the edges of a tile. It decides what is cut, not the areas."""
+
 TASK_ROWS = 2_000
 """Rectangles in the tiles that one call overlays, unless a single tile has more."""
 
@@ -99,7 +102,8 @@ def ground_by_labels(rects: DataFrame, label: str) -> DataFrame:
         full = rows.filter(whole)
         partial = rows.filter(~whole).join(full, ["label", "tx", "ty"], "left_anti") if depth else rows
         # Edges on one line count once. Where many corners meet, cutting couldn't part them.
-        edges = reduce(Column.__add__, [F.approx_count_distinct(F.when(F.abs(c) < math.inf, F.col(c))) for c in sweep.BOUNDS])
+        # A task may hold a sketch for each of many tiles, so these are small and rough.
+        edges = reduce(Column.__add__, [F.approx_count_distinct(F.when(F.abs(c) < math.inf, F.col(c)), SKETCH_ERROR) for c in sweep.BOUNDS])
         crowded = partial.groupBy("tx", "ty").agg(edges.alias("edges")).filter((F.col("edges") > CROWD) & F.lit(depth < depths))
         crowded = stored(crowded.select("tx", "ty"), "crowded")
         rest = partial.unionByName(full) if depth else rows

@@ -42,6 +42,15 @@ def test_ground_by_labels_equals_counted_squares(spark, monkeypatch, crowd):
     assert {tuple(r.labels): r.area for r in found} == _cells(rects)
 
 
+def test_tiles_count_their_edges_in_small_sketches(spark, monkeypatch):
+    errors, count = [], overlay.F.approx_count_distinct
+    monkeypatch.setattr(overlay.F, "approx_count_distinct", lambda c, rsd=0.05: errors.append(rsd) or count(c, rsd))
+    rects = _random_rects(3, 150, 30, lambda rng: rng.choice("ab"))
+    found = overlay.ground_by_labels(spark.createDataFrame(rects, f"label string, {BOUNDS}"), "label").collect()
+    assert {tuple(r.labels): r.area for r in found} == _cells(rects)
+    assert min(errors) >= 0.2
+
+
 def test_ground_without_area(spark):
     lines = spark.createDataFrame([("a", 0.0, 0.0, 5.0, 0.0), ("b", 0.0, 0.0, 0.0, 0.0)], f"layer string, {BOUNDS}")
     assert V.shared_ground(lines).collect() == []
