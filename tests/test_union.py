@@ -185,6 +185,23 @@ def test_rings_by_pointer_doubling_equal_stitched_rings(spark, monkeypatch):
     assert len(corners) == sum(len(ring) - 1 for r in stitched.values() for ring in r)
 
 
+def test_tasks_link_chains_of_edges_and_whole_rings_need_no_link(spark, monkeypatch):
+    from gridplane.operators import rings
+
+    # A comb whose long teeth cross all tasks, beside rings of their own on every side.
+    comb = [(0, 0, 400, 1)] + [(4 * i, 0, 4 * i + 1, 50 + i) for i in range(100)] + [(0, 20, 400, 21)]
+    df = _df(spark, comb).withColumn("polygon_id", F.lit(1))
+    flags = U.quadrant_flags(df, ("polygon_id",)).cache()
+    stitched = rings.polygon_rings(flags, ("polygon_id",)).first().rings
+    linked, link = [], rings._linked
+    monkeypatch.setattr(rings, "_linked", lambda chains: linked.append(chains.select("chain_x", "chain_y", "chain_way").distinct().count()) or link(chains))
+    monkeypatch.setattr(rings, "LARGE", 6)
+    for most in (60, 10_000):
+        monkeypatch.setattr(rings, "TASK_EDGES", most)
+        assert rings.polygon_rings(flags, ("polygon_id",)).first().rings == stitched
+    assert 0 < linked[0] < 100 < sum(len(r) for r in stitched) and linked[1] == 0
+
+
 def test_the_shell_comes_first_far_from_the_origin(spark):
     from gridplane.operators.rings import polygon_rings
 
